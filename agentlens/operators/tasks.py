@@ -17,7 +17,7 @@ def match_task_results(dispatches: DataFrame, results: DataFrame, timeout_s: int
     match with ``min_by``. Messages without a production time are left out.
     """
     key = ["session_id", "task_id"]
-    d = dispatches.filter(F.col("produced_at").isNotNull() & F.col("task_id").isNotNull())
+    d = dispatches.filter(F.col("produced_at").isNotNull())
     nxt = Window.partitionBy(*key).orderBy("produced_at", "message_id")
     d = d.select(*key, F.col("message_id").alias("dispatch_message_id"), "retry_count",
                  F.col("produced_at").alias("d_at"), F.lead("produced_at").over(nxt).alias("next_at"))

@@ -91,8 +91,9 @@ def purge_sessions(spark: SparkSession, root: str) -> DataFrame:
     }
     counts = None
     for name, table in tables.items():
-        path = write_version(SS.purge_split(table, ids), spark, f"purge-{name}", ["_removed"])
-        stored = spark.read.parquet(path)
+        split = SS.purge_split(table, ids)
+        path = write_version(split, spark, f"purge-{name}", ["_removed"])
+        stored = spark.read.schema(split.schema).parquet(path)
         c = stored.groupBy().agg(F.count_if(~F.col("_removed")).alias("kept_rows"),
                                  F.count_if(F.col("_removed")).alias("removed_rows")) \
             .select(F.lit(name).alias("table_name"), "kept_rows", "removed_rows")

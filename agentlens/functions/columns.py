@@ -5,7 +5,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -58,16 +58,32 @@ def uuid_from(*parts: str | Column) -> Column:
         F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
+def strict_json_wrapper(text: str | Column) -> Column:
+    """The text parsed inside a wrapper object ``{"v": <text>, "end": 1}`` (see ``strict_json``)."""
+    return F.try_parse_json(F.concat(F.lit('{"v":'), col(text), F.lit(',"end":1}')))
+
+
+def strict_json_value(wrapper: str | Column) -> Column:
+    """The value of a parsed wrapper when the text was exactly one JSON value, else null."""
+    w = col(wrapper)
+    return F.when(F.try_variant_get(w, "$.end", "int") == 1, F.try_variant_get(w, "$.v", "variant"))
+
+
 def strict_json(text: str | Column) -> Column:
     """Parse text as exactly one JSON value, as a variant; null when invalid.
 
     ``try_parse_json`` alone accepts trailing text after the first value, so the text is
-    also parsed inside a wrapper object whose closing member must survive.
+    parsed inside a wrapper object whose closing member must survive. Where throughput
+    matters, project ``strict_json_wrapper`` into its own column first and apply
+    ``strict_json_value`` to it, so the text is parsed once.
     """
-    t = col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit(',"end":1}')))
-    whole = F.try_variant_get(wrapped, "$.end", "int") == 1
-    return F.when(whole, F.try_variant_get(wrapped, "$.v", "variant"))
+    return strict_json_value(strict_json_wrapper(text))
+
+
+def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add column ``out``: ``text`` parsed as exactly one JSON value (parsed once per row)."""
+    return df.withColumn("_json_wrapper", strict_json_wrapper(text)) \
+        .withColumn(out, strict_json_value("_json_wrapper")).drop("_json_wrapper")
 
 
 def variant_kind(v: Column) -> Column:

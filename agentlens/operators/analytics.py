@@ -103,6 +103,20 @@ def in_window(ts: str, as_of: dt.datetime, hours: int) -> F.Column:
     return (F.col(ts) >= F.lit(start)) & (F.col(ts) <= F.lit(as_of))
 
 
+def events_in_window(events: DataFrame, as_of: dt.datetime, hours: int, ts: str = "emitted_at") -> DataFrame:
+    """Events emitted in the trailing window. All copies of an event share its emission time,
+    so filtering before de-duplication keeps the reports exact while the predicate reaches
+    the Parquet scan; on a log partitioned by ``month`` the months outside the window are
+    pruned as well."""
+    out = events.filter(in_window(ts, as_of, hours))
+    if "month" in events.columns:
+        start = as_of - dt.timedelta(hours=hours)
+        months = sorted({f"{d:%Y%m}" for d in (start, as_of)} |
+                        {f"{start + dt.timedelta(days=k):%Y%m}" for k in range(0, hours // 24 + 1)})
+        out = out.filter(F.col("month").isin(months))
+    return out
+
+
 def tool_stats(metrics: DataFrame, as_of: dt.datetime, hours: int = 24, limit: int = 50) -> DataFrame:
     """Which tools are slow or failing: per tool and role in the trailing window, exact
     p50/p95, calls, failures and error rate in percent; the ``limit`` busiest."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agentlens.functions.columns import is_json_object, json_array_size, json_field, strict_json, strip_ws
+from agentlens.functions.columns import is_json_object, json_array_size, json_field, strip_ws, with_strict_json
 
 FENCE = "```"
 
@@ -55,7 +55,7 @@ def parse_role_outputs(summaries: DataFrame) -> DataFrame:
     """Per run with a final response: whether it is exactly one JSON value (``parse_ok``),
     whether that is an object, and the output: the value, or the role's fallback."""
     s = summaries.filter("has_final").withColumn("_text", unfenced(F.col("final_content")))
-    s = s.withColumn("_v", strict_json(F.col("_text")))
+    s = with_strict_json(s, "_text", "_v")
     return s.select(
         "run_id", "session_id", "task_id", "agent_role", "final_ts",
         F.col("_v").isNotNull().alias("parse_ok"),

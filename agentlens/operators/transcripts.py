@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlens.functions.columns import (elapsed_ms, is_json_object, json_field, json_field_text,
-                                         json_truthy, strict_json, strip_ws, utc_day, uuid_from)
+                                         json_truthy, strip_ws, utc_day, uuid_from,
+                                         with_strict_json)
+from agentlens.functions.layout import broadcast_if_small
 from agentlens.schemas import DEFAULT_INPUT_USD_PER_MTOK, DEFAULT_OUTPUT_USD_PER_MTOK, UUID_PATTERN
 
 RECORD_TYPES = ["tool_call", "tool_result", "final_response"]
 
+# A price list up to this many models is broadcast to the pricing join.
+PRICE_LIST_BROADCAST_ROWS = 100_000
+
 RECORD_COLUMNS = ["run_id", "line_no", "ts", "type", "call_id", "name", "args", "output", "latency_ms",
                   "error", "tokens_in", "tokens_out", "content", "total_tokens"]
 
@@ -27,14 +32,19 @@ def parse_transcripts(lines: DataFrame) -> DataFrame:
     """Typed records: lines that are one JSON object of a known type, up to and including the
     run's first final response. Blank, non-JSON, non-object, thinking and unknown lines are
     noise; a call's name defaults to ``unknown`` and its args to ``{}``."""
-    v = strict_json(strip_ws(F.col("line")))
-    typed = lines.select("run_id", "line_no", "ts", v.alias("v")).withColumn(
+    # Distribute by run before parsing: the per-run window below needs this partitioning
+    # anyway, and the parsing work is then spread over all tasks.
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = lines.select("run_id", "line_no", "ts", strip_ws(F.col("line")).alias("_text")).repartition(n, "run_id")
+    typed = with_strict_json(spread, "_text", "v").drop("_text").withColumn(
         "type", json_field(F.col("v"), "type"))
-    kept = typed.filter(is_json_object(F.col("v")) & F.col("type").isin(RECORD_TYPES))
-    first_final = F.min(F.when(F.col("type") == "final_response", F.col("line_no"))) \
+    # The keep flag is applied after the per-run window, so that the filter cannot be moved
+    # (and the parse duplicated) below the shuffle.
+    typed = typed.withColumn("_keep", is_json_object(F.col("v")) & F.col("type").isin(RECORD_TYPES))
+    first_final = F.min(F.when(F.col("_keep") & (F.col("type") == "final_response"), F.col("line_no"))) \
         .over(Window.partitionBy("run_id"))
-    kept = kept.withColumn("_final", first_final).filter(
-        F.col("_final").isNull() | (F.col("line_no") <= F.col("_final")))
+    kept = typed.withColumn("_final", first_final).filter(
+        F.col("_keep") & (F.col("_final").isNull() | (F.col("line_no") <= F.col("_final"))))
     v = F.col("v")
     is_call, is_result, is_final = (F.col("type") == t for t in RECORD_TYPES)
     return kept.select(
@@ -84,10 +94,10 @@ def price(tokens_in: F.Column, tokens_out: F.Column, input_rate: F.Column, outpu
 
 def price_calls(pairs: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Pairs with their run's model and cost. Models match the price list exactly; unknown
-    models use the default rates. The price list is a small catalogue and is broadcast."""
+    models use the default rates. The price list is broadcast when its size is checked small."""
     model = runs.select("run_id", "model", "session_id", "agent_role")
     rates = prices.select("model", F.col("input_usd_per_mtok").alias("_in"), F.col("output_usd_per_mtok").alias("_out"))
-    j = pairs.join(model, "run_id", "left").join(F.broadcast(rates), "model", "left")
+    j = pairs.join(model, "run_id", "left").join(broadcast_if_small(rates, PRICE_LIST_BROADCAST_ROWS), "model", "left")
     return j.withColumn("cost_usd", price(
         F.col("tokens_in"), F.col("tokens_out"),
         F.coalesce("_in", F.lit(DEFAULT_INPUT_USD_PER_MTOK).cast("decimal(9,3)")),

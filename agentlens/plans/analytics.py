@@ -51,7 +51,8 @@ def latency_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
 def tool_stats(spark: SparkSession, root: str, as_of: dt.datetime = P.REPORT_AS_OF,
                hours: int = P.TOOL_STATS_HOURS) -> DataFrame:
     """The busiest tools in the trailing window, with latency and error rate."""
-    return A.tool_stats(_metrics(spark, root), as_of, hours, P.TOOL_STATS_LIMIT)
+    recent = A.events_in_window(_events(spark, root), as_of, hours)
+    return A.tool_stats(_tool_call_metrics(recent), as_of, hours, P.TOOL_STATS_LIMIT)
 
 
 def daily_tool_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -89,25 +90,32 @@ def session_replay(spark: SparkSession, root: str) -> DataFrame:
     return RP.session_replay(_events(spark, root))
 
 
+def _recent(spark: SparkSession, root: str, as_of: dt.datetime, hours: int) -> DataFrame:
+    return A.events_in_window(_events(spark, root), as_of, hours)
+
+
 def slo_planner_latency(spark: SparkSession, root: str, as_of: dt.datetime = P.REPORT_AS_OF,
                         hours: int = P.SLO_HOURS) -> DataFrame:
-    return S.slo_planner_latency(_metrics(spark, root), as_of, hours)
+    """Share of planner tool calls in the window faster than 30 seconds."""
+    return S.slo_planner_latency(_tool_call_metrics(_recent(spark, root, as_of, hours)), as_of, hours)
 
 
 def slo_verifier_parse_success(spark: SparkSession, root: str, as_of: dt.datetime = P.REPORT_AS_OF,
                                hours: int = P.SLO_HOURS) -> DataFrame:
-    return S.slo_verifier_parse_success(_metrics(spark, root), as_of, hours)
+    """Share of verifier tool calls in the window that completed."""
+    return S.slo_verifier_parse_success(_tool_call_metrics(_recent(spark, root, as_of, hours)), as_of, hours)
 
 
 def slo_system_completion(spark: SparkSession, root: str, as_of: dt.datetime = P.REPORT_AS_OF,
                           hours: int = P.SLO_HOURS) -> DataFrame:
-    return S.slo_system_completion(_events(spark, root), as_of, hours)
+    """Share of sessions ending in the window whose last terminal event is a completion."""
+    return S.slo_system_completion(_recent(spark, root, as_of, hours), as_of, hours)
 
 
 def slo_report(spark: SparkSession, root: str, as_of: dt.datetime = P.REPORT_AS_OF,
                hours: int = P.SLO_HOURS) -> DataFrame:
     """The three evaluated objectives with rate, status and remaining error budget."""
-    events = _events(spark, root)
+    events = _recent(spark, root, as_of, hours)
     metrics = _tool_call_metrics(events)
     indicators = (S.slo_planner_latency(metrics, as_of, hours)
                   .unionByName(S.slo_verifier_parse_success(metrics, as_of, hours))

@@ -80,7 +80,7 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 def purge_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Remove failed sessions with their graphs, task nodes and invocations; each purged
     table is written as a new version, and the kept and removed row counts are reported."""
-    snapshot = _snapshot(spark, root)
+    snapshot = _snapshot(spark, root).checkpoint()
     ids = snapshot.filter(F.col("status") == "failed").select("session_id")
     graphs = _latest_graphs(spark, root)
     tables = {

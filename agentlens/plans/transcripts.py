@@ -11,7 +11,7 @@ from agentlens.operators import roles as RO
 from agentlens.operators import slo as S
 from agentlens.operators import transcripts as TR
 from agentlens.plans import params as P
-from agentlens.session import new_work_dir
+from agentlens.session import new_work_dir, path_exists
 from agentlens.sources import messages as M
 from agentlens.sources.tables import read_table
 
@@ -74,12 +74,9 @@ def publish_events(events: DataFrame, folder: str) -> DataFrame:
     schema = "stream string, schema_version string, payload_type string, payload string, " \
              "trace_id string, produced_at timestamp, event_id string"
     fresh = events
-    try:
+    if path_exists(spark, folder):
         existing = spark.read.schema(schema).json(folder).select("event_id")
         fresh = events.join(existing, "event_id", "left_anti")
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     env = M.event_envelopes(fresh.withColumn("sequence_number", F.col("line_no"))
                             .withColumn("server_received_at", F.lit(None).cast("timestamp")))
     env = env.withColumn("event_id", F.get_json_object("payload", "$.event_id"))
@@ -90,10 +87,13 @@ def publish_events(events: DataFrame, folder: str) -> DataFrame:
 def transcript_events(spark: SparkSession, root: str) -> DataFrame:
     """Turn every run's transcript into priced tool-call events and publish them on the events
     stream as envelopes; publishing the same runs again adds no copy."""
-    events = TR.transcript_events(_records(spark, root), _priced(spark, root), _runs(spark, root))
+    records = _records(spark, root)
+    pairs = TR.price_calls(TR.pair_tool_calls(records), _runs(spark, root), read_table(spark, root, "model_prices"))
+    events = TR.event_records_of(TR.transcript_events(records, pairs, _runs(spark, root))).checkpoint()
     folder = new_work_dir(spark, "transcript-events") + "/agent_events"
-    publish_events(TR.event_records_of(events), folder)
-    return events.drop("emitted_at")
+    publish_events(events, folder)
+    return events.select("run_id", "line_no", "session_id", "agent_id", "agent_role", "event_type", "tool_name",
+                         "latency_ms", "completion_tokens", "cost_usd", "tool_call_id")
 
 
 def parse_role_outputs(spark: SparkSession, root: str) -> DataFrame:

@@ -340,3 +340,96 @@ SELECT pair_id, metric, CAST(baseline AS DOUBLE) AS baseline, CAST(target AS DOU
        (CASE WHEN baseline = 0 THEN 0.0 ELSE (target - baseline) / baseline * 100 END) > threshold_pct AS is_regression
 FROM long
 """
+
+SLO_INDICATORS_SQL = """
+indicators AS (
+  SELECT 'planner_latency' AS slo_name, 0.95 AS target,
+         CAST(COUNT(*) AS BIGINT) AS total_events,
+         CAST(COUNT(*) FILTER (WHERE latency_ms < 30000) AS BIGINT) AS good_events
+  FROM metrics WHERE agent_role = 'planner'
+    AND started_at BETWEEN TIMESTAMPTZ '2026-11-01 00:00:00+00' - INTERVAL 24 HOUR
+                       AND TIMESTAMPTZ '2026-11-01 00:00:00+00'
+  UNION ALL
+  SELECT 'verifier_parse_success', 0.99, CAST(COUNT(*) AS BIGINT),
+         CAST(COUNT(*) FILTER (WHERE status = 'completed') AS BIGINT)
+  FROM metrics WHERE agent_role = 'verifier'
+    AND started_at BETWEEN TIMESTAMPTZ '2026-11-01 00:00:00+00' - INTERVAL 24 HOUR
+                       AND TIMESTAMPTZ '2026-11-01 00:00:00+00'
+  UNION ALL
+  SELECT 'system_completion', 0.95, CAST(COUNT(*) AS BIGINT),
+         CAST(COUNT(*) FILTER (WHERE last_type = 'session_completed') AS BIGINT)
+  FROM (
+    SELECT session_id, arg_max(event_type, (sequence_number, emitted_at, event_id)) AS last_type
+    FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY server_received_at NULLS LAST) AS k
+                         FROM agent_events WHERE event_type IN ('session_completed', 'session_failed')) WHERE k = 1)
+    WHERE emitted_at BETWEEN TIMESTAMPTZ '2026-11-01 00:00:00+00' - INTERVAL 24 HOUR
+                         AND TIMESTAMPTZ '2026-11-01 00:00:00+00'
+    GROUP BY session_id)
+)
+"""
+
+SLO_REPORT_SQL = "WITH " + METRIC_ROWS_SQL + "," + SLO_INDICATORS_SQL + """,
+rated AS (
+  SELECT *, CASE WHEN total_events = 0 THEN 1.0 ELSE good_events / total_events END AS r FROM indicators
+)
+SELECT slo_name, CAST(target AS DOUBLE) AS target, total_events, good_events, ROUND(r, 4) AS rate,
+       CASE WHEN r >= target THEN 'healthy' WHEN r >= 0.95 * target THEN 'at_risk' ELSE 'breached' END AS status,
+       ROUND(GREATEST(0.0, (r - (1 - target)) / target), 4) AS error_budget_remaining
+FROM rated
+"""
+
+SLO_HISTORY_SQL = "WITH " + METRIC_ROWS_SQL + """,
+evals AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-08-02 00:00:00+00', TIMESTAMPTZ '2026-11-01 00:00:00+00',
+                                INTERVAL 1 DAY)) AS as_of
+),
+terminal AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY server_received_at NULLS LAST) AS k
+                 FROM agent_events WHERE event_type IN ('session_completed', 'session_failed')) WHERE k = 1
+),
+planner AS (
+  SELECT e.as_of, 'planner_latency' AS slo_name, 0.95 AS target, COUNT(m.event_id) AS total_events,
+         COUNT(m.event_id) FILTER (WHERE m.latency_ms < 30000) AS good_events
+  FROM evals e LEFT JOIN metrics m ON m.agent_role = 'planner'
+   AND m.started_at BETWEEN e.as_of - INTERVAL 24 HOUR AND e.as_of
+  GROUP BY e.as_of
+),
+verifier AS (
+  SELECT e.as_of, 'verifier_parse_success' AS slo_name, 0.99 AS target, COUNT(m.event_id) AS total_events,
+         COUNT(m.event_id) FILTER (WHERE m.status = 'completed') AS good_events
+  FROM evals e LEFT JOIN metrics m ON m.agent_role = 'verifier'
+   AND m.started_at BETWEEN e.as_of - INTERVAL 24 HOUR AND e.as_of
+  GROUP BY e.as_of
+),
+per_session AS (
+  SELECT e.as_of, t.session_id, arg_max(t.event_type, (t.sequence_number, t.emitted_at, t.event_id)) AS last_type
+  FROM evals e JOIN terminal t ON t.emitted_at BETWEEN e.as_of - INTERVAL 24 HOUR AND e.as_of
+  GROUP BY e.as_of, t.session_id
+),
+completion AS (
+  SELECT e.as_of, 'system_completion' AS slo_name, 0.95 AS target, COUNT(p.session_id) AS total_events,
+         COUNT(p.session_id) FILTER (WHERE p.last_type = 'session_completed') AS good_events
+  FROM evals e LEFT JOIN per_session p USING (as_of) GROUP BY e.as_of
+),
+rated AS (
+  SELECT *, CASE WHEN total_events = 0 THEN 1.0 ELSE good_events / total_events END AS r
+  FROM (SELECT * FROM planner UNION ALL SELECT * FROM verifier UNION ALL SELECT * FROM completion)
+)
+SELECT as_of, slo_name, CAST(total_events AS BIGINT) AS total_events, CAST(good_events AS BIGINT) AS good_events,
+       ROUND(r, 4) AS rate,
+       CASE WHEN r >= target THEN 'healthy' WHEN r >= 0.95 * target THEN 'at_risk' ELSE 'breached' END AS status,
+       ROUND(GREATEST(0.0, (r - (1 - target)) / target), 4) AS error_budget_remaining
+FROM rated
+"""
+
+REGRESSION_REPORT_SQL = "WITH deltas AS (" + REGRESSION_DELTAS_SQL + """)
+SELECT p.pair_id, p.baseline_session_id, p.target_session_id,
+       bool_or(d.is_regression) AS has_regression,
+       CASE WHEN bool_or(d.is_regression)
+            THEN 'Regression detected in: ' || string_agg(d.metric, ', ' ORDER BY
+                 CASE d.metric WHEN 'total_cost_usd' THEN 0 WHEN 'p95_latency_ms' THEN 1
+                               WHEN 'error_rate' THEN 2 ELSE 3 END) FILTER (WHERE d.is_regression)
+            ELSE 'No regressions detected' END AS summary
+FROM session_pairs p JOIN deltas d USING (pair_id)
+GROUP BY p.pair_id, p.baseline_session_id, p.target_session_id
+"""

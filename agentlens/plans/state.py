@@ -425,3 +425,9 @@ SELECT s.session_id,
 FROM sessions s LEFT JOIN r USING (session_id) LEFT JOIN d USING (session_id)
 WHERE complete OR failure
 """
+
+TASK_TABLES_SQL = "WITH " + GRAPHS_SQL + """
+SELECT graph_id, task_id, session_id, position, task_type, agent_role, description, dependencies, inputs, outputs,
+       status, assigned_agent_id, retry_count, max_retries
+FROM tasks
+"""

@@ -122,3 +122,98 @@ def slo_executor_first_pass(spark: SparkSession, root: str, as_of: dt.datetime =
     """Share of sessions whose first verifier verdict in the window is pass."""
     fb = RO.verifier_feedback(_outputs(spark, root)).withColumnRenamed("final_ts", "result_at")
     return S.slo_executor_first_pass(fb, as_of, hours)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+RECORDS_SQL = """
+parsed AS (
+  SELECT run_id, line_no, ts, CAST(line AS JSON) AS j
+  FROM transcript_lines
+  WHERE json_valid(line) AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT'
+),
+typed AS (
+  SELECT *, json_extract_string(j, '$.type') AS type FROM parsed
+  WHERE json_extract_string(j, '$.type') IN ('tool_call', 'tool_result', 'final_response')
+),
+records AS (
+  SELECT * FROM (
+    SELECT *, MIN(CASE WHEN type = 'final_response' THEN line_no END) OVER (PARTITION BY run_id) AS final_line
+    FROM typed)
+  WHERE final_line IS NULL OR line_no <= final_line
+),
+chain AS (
+  SELECT *, json_extract_string(j, '$.id') AS call_id FROM records WHERE type IN ('tool_call', 'tool_result')
+),
+linked AS (
+  SELECT *, lag(type) OVER w AS prev_type, lag(line_no) OVER w AS call_line, lag(ts) OVER w AS call_ts,
+         lag(COALESCE(json_extract_string(j, '$.name'), 'unknown')) OVER w AS tool_name
+  FROM chain WHERE call_id IS NOT NULL
+  WINDOW w AS (PARTITION BY run_id, call_id ORDER BY line_no)
+),
+pairs AS (
+  SELECT run_id, call_line, line_no AS result_line, call_id, tool_name,
+         CASE WHEN COALESCE(CAST(json_extract(j, '$.latency_ms') AS DOUBLE), 0) <> 0
+              THEN CAST(json_extract(j, '$.latency_ms') AS DOUBLE)
+              ELSE (epoch_us(ts) - epoch_us(call_ts)) / 1000.0 END AS latency_ms,
+         CASE json_type(j, '$.error')
+              WHEN 'BOOLEAN' THEN CAST(json_extract(j, '$.error') AS BOOLEAN)
+              WHEN 'VARCHAR' THEN length(json_extract_string(j, '$.error')) > 0
+              WHEN 'OBJECT' THEN CAST(json_extract(j, '$.error') AS VARCHAR) <> '{}'
+              WHEN 'ARRAY' THEN json_array_length(j, '$.error') > 0
+              WHEN 'NULL' THEN false
+              WHEN 'BIGINT' THEN CAST(json_extract(j, '$.error') AS DOUBLE) <> 0
+              WHEN 'UBIGINT' THEN CAST(json_extract(j, '$.error') AS DOUBLE) <> 0
+              WHEN 'DOUBLE' THEN CAST(json_extract(j, '$.error') AS DOUBLE) <> 0
+              ELSE false END AS failed,
+         COALESCE(CAST(json_extract(j, '$.tokens_in') AS BIGINT), 0) AS tokens_in,
+         COALESCE(CAST(json_extract(j, '$.tokens_out') AS BIGINT), 0) AS tokens_out,
+         call_ts, ts AS result_ts
+  FROM linked WHERE type = 'tool_result' AND prev_type = 'tool_call'
+),
+priced AS (
+  SELECT p.*, r.model, r.agent_role, r.session_id,
+         CAST(ROUND((CAST(p.tokens_in AS DECIMAL(38, 3)) * COALESCE(m.input_usd_per_mtok, 1.25)
+                     + CAST(p.tokens_out AS DECIMAL(38, 3)) * COALESCE(m.output_usd_per_mtok, 10.0))
+                    * CAST(0.000001 AS DECIMAL(7, 6)), 8) AS DECIMAL(18, 8)) AS cost_usd
+  FROM pairs p LEFT JOIN agent_runs r USING (run_id) LEFT JOIN model_prices m ON m.model = r.model
+)
+"""
+
+PAIR_TOOL_CALLS_SQL = "WITH " + RECORDS_SQL + """
+SELECT run_id, call_line, result_line, call_id, tool_name, latency_ms, failed, tokens_in, tokens_out FROM pairs
+"""
+
+PRICE_CALLS_SQL = "WITH " + RECORDS_SQL + """
+SELECT run_id, result_line, model, tokens_in, tokens_out, cost_usd FROM priced
+"""
+
+TOOL_SPANS_SQL = "WITH " + RECORDS_SQL + """
+SELECT run_id, result_line, 'tool_call/' || tool_name AS span_name, agent_role, tool_name, session_id,
+       call_ts AS start_ts, result_ts AS end_ts, latency_ms, cost_usd, failed
+FROM priced
+"""
+
+MODEL_COST_BY_DAY_SQL = "WITH " + RECORDS_SQL + """
+SELECT model, CAST(timezone('UTC', result_ts) AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS calls,
+       CAST(COUNT(*) FILTER (WHERE failed) AS BIGINT) AS failed_calls,
+       CAST(SUM(tokens_in) AS BIGINT) AS tokens_in, CAST(SUM(tokens_out) AS BIGINT) AS tokens_out,
+       CAST(SUM(cost_usd) AS DECIMAL(38, 8)) AS cost_usd
+FROM priced GROUP BY ALL
+"""
+
+RUN_SUMMARIES_SQL = "WITH " + RECORDS_SQL + """,
+per_run AS (
+  SELECT run_id,
+         COUNT(*) FILTER (WHERE type = 'final_response') > 0 AS has_final,
+         arg_min(json_extract_string(j, '$.content'), line_no) FILTER (WHERE type = 'final_response') AS content,
+         arg_min(CAST(json_extract(j, '$.total_tokens') AS BIGINT), line_no)
+           FILTER (WHERE type = 'final_response') AS total_tokens,
+         COUNT(*) FILTER (WHERE type = 'tool_call') AS tool_calls
+  FROM records GROUP BY run_id
+)
+SELECT r.run_id, r.session_id, r.agent_role, r.model, COALESCE(p.has_final, false) AS has_final,
+       COALESCE(p.content, '') AS final_content, CAST(COALESCE(p.total_tokens, 0) AS BIGINT) AS total_tokens,
+       CAST(COALESCE(p.tool_calls, 0) AS BIGINT) AS tool_calls
+FROM agent_runs r LEFT JOIN per_run p USING (run_id)
+"""

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from agentlens.plans import analytics as AN
+from agentlens.plans import ingest as IG
 from agentlens.plans import state as ST
+from agentlens.plans import transcripts as TP
+from tests.bruteforce import canonical
 from tests.conftest import dataset_dirs
 from tests.helpers import assert_same_rows, duck
 
@@ -37,6 +40,18 @@ CASES = [
     (ST.decode_messages, ST.DECODE_MESSAGES_SQL),
     (ST.match_task_results, ST.MATCH_TASK_RESULTS_SQL),
     (ST.session_totals, ST.SESSION_TOTALS_SQL),
+    (AN.slo_report, AN.SLO_REPORT_SQL),
+    (AN.slo_history, AN.SLO_HISTORY_SQL),
+    (AN.regression_report, AN.REGRESSION_REPORT_SQL),
+    (IG.session_cost_rollup, AN.SESSION_COST_SQL),
+    (TP.pair_tool_calls, TP.PAIR_TOOL_CALLS_SQL),
+    (TP.price_calls, TP.PRICE_CALLS_SQL),
+    (TP.tool_spans, TP.TOOL_SPANS_SQL),
+    (TP.model_cost_by_day, TP.MODEL_COST_BY_DAY_SQL),
+    (TP.run_summaries, TP.RUN_SUMMARIES_SQL),
+    (IG.append_telemetry, IG.APPEND_TELEMETRY_SQL),
+    (IG.expire_events, IG.EXPIRE_EVENTS_SQL),
+    (IG.hook_events, IG.HOOK_EVENTS_SQL),
 ]
 
 
@@ -46,3 +61,13 @@ def test_matches_reference_sql(spark, root, job, sql):
     actual = job(spark, root).toPandas()
     expected = duck(root).execute(sql).df()
     assert_same_rows(actual, expected, tol=1e-6)
+
+
+@pytest.mark.parametrize("root", dataset_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
+def test_task_tables_match_reference_sql_as_json(spark, root):
+    actual = ST.task_tables(spark, root).toPandas()
+    expected = duck(root).execute(ST.TASK_TABLES_SQL).df()
+    for frame in (actual, expected):
+        for c in ("inputs", "outputs"):
+            frame[c] = frame[c].map(canonical)
+    assert_same_rows(actual, expected)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlens.functions.columns import utc_day
@@ -196,3 +196,48 @@ def daily_active_sessions_approx(events: DataFrame, rsd: float = 0.01) -> DataFr
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("session_id", rsd).alias("sessions"))
 
+
+
+def session_role_costs(metrics: DataFrame) -> DataFrame:
+    """Per session and role: calls, failures, tokens and cost, with the role's share of the
+    session's cost (0 when the session cost nothing). The share is a window over the already
+    aggregated rows, so a session contributes at most one row per role to it."""
+    per = metrics.groupBy("session_id", "agent_role").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(_failed()).alias("failed_calls"),
+        F.sum(F.col("prompt_tokens") + F.col("completion_tokens")).cast("bigint").alias("tokens"),
+        F.sum("cost_usd").alias("cost_usd"))
+    total = F.sum("cost_usd").over(Window.partitionBy("session_id"))
+    return per.withColumn("cost_share", F.when(total > 0, F.col("cost_usd") / total).otherwise(F.lit(0.0)))
+
+
+def session_summaries(events: DataFrame) -> DataFrame:
+    """One row per session: first and last event time, duration, event counts by kind, tokens
+    and cost of finished calls, and the outcome (type of the last terminal event in event
+    order, or ``running`` without one). One aggregation with partial aggregation per session."""
+    cols = ["session_id", "event_type", "sequence_number", "emitted_at", "server_received_at", "payload"]
+    once = with_payload(distinct_events(events.select("event_id", *cols), cols[:-1] + ["payload"]),
+                        ["completion_tokens", "cost_usd"])
+    t = F.col("event_type")
+    fin = t == "tool_call_finished"
+    terminal = t.isin("session_completed", "session_failed")
+    g = once.groupBy("session_id").agg(
+        F.min("emitted_at").alias("first_event_at"),
+        F.max("emitted_at").alias("last_event_at"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(t == "tool_call_started").alias("calls_started"),
+        F.count_if(fin).alias("calls_finished"),
+        F.count_if(t == "tool_call_failed").alias("calls_failed"),
+        F.count_if(t == "agent_retry").alias("retries"),
+        F.count_if(t == "agent_handoff").alias("handoffs"),
+        F.sum(F.when(fin, F.coalesce("p_completion_tokens", F.lit(0))).otherwise(F.lit(0))).cast("bigint")
+        .alias("completion_tokens"),
+        F.sum(F.when(fin, F.coalesce("p_cost_usd", F.lit(0.0))).otherwise(F.lit(0.0))).alias("cost_usd"),
+        F.max_by("event_type", F.when(terminal, F.struct("sequence_number", "emitted_at", "event_id")))
+        .alias("_last_terminal"))
+    return g.select(
+        "session_id", "first_event_at", "last_event_at",
+        ((F.unix_micros("last_event_at") - F.unix_micros("first_event_at")) / 1000.0).alias("duration_ms"),
+        "events", "calls_started", "calls_finished", "calls_failed", "retries", "handoffs",
+        "completion_tokens", "cost_usd",
+        F.coalesce(F.regexp_replace("_last_terminal", "^session_", ""), F.lit("running")).alias("outcome"))

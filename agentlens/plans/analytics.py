@@ -142,6 +142,16 @@ def regression_report(spark: SparkSession, root: str) -> DataFrame:
                                                    read_table(spark, root, "session_pairs")))
 
 
+def session_role_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Which role drives each session's spend: calls, tokens, cost and cost share per role."""
+    return A.session_role_costs(_metrics(spark, root))
+
+
+def session_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per session: timing, event counts, spend and outcome."""
+    return A.session_summaries(_events(spark, root))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the reports above.
 
 METRIC_ROWS_SQL = """
@@ -433,3 +443,38 @@ SELECT p.pair_id, p.baseline_session_id, p.target_session_id,
 FROM session_pairs p JOIN deltas d USING (pair_id)
 GROUP BY p.pair_id, p.baseline_session_id, p.target_session_id
 """
+
+SESSION_ROLE_COSTS_SQL = "WITH " + METRIC_ROWS_SQL + """,
+per AS (
+  SELECT session_id, agent_role, CAST(COUNT(*) AS BIGINT) AS calls,
+         CAST(COUNT(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed_calls,
+         CAST(SUM(prompt_tokens + completion_tokens) AS BIGINT) AS tokens, SUM(cost_usd) AS cost_usd
+  FROM metrics GROUP BY session_id, agent_role
+)
+SELECT *, CASE WHEN SUM(cost_usd) OVER (PARTITION BY session_id) > 0
+               THEN cost_usd / SUM(cost_usd) OVER (PARTITION BY session_id) ELSE 0.0 END AS cost_share
+FROM per
+"""
+
+SESSION_SUMMARIES_SQL = """
+WITH e AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY server_received_at NULLS LAST) AS k
+                 FROM agent_events) WHERE k = 1
+)
+SELECT session_id, MIN(emitted_at) AS first_event_at, MAX(emitted_at) AS last_event_at,
+       (epoch_us(MAX(emitted_at)) - epoch_us(MIN(emitted_at))) / 1000.0 AS duration_ms,
+       CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'tool_call_started') AS BIGINT) AS calls_started,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'tool_call_finished') AS BIGINT) AS calls_finished,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'tool_call_failed') AS BIGINT) AS calls_failed,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'agent_retry') AS BIGINT) AS retries,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'agent_handoff') AS BIGINT) AS handoffs,
+       CAST(COALESCE(SUM(COALESCE(CAST(json_extract_string(payload, '$.completion_tokens') AS BIGINT), 0))
+                     FILTER (WHERE event_type = 'tool_call_finished'), 0) AS BIGINT) AS completion_tokens,
+       COALESCE(SUM(COALESCE(CAST(json_extract_string(payload, '$.cost_usd') AS DOUBLE), 0))
+                FILTER (WHERE event_type = 'tool_call_finished'), 0.0) AS cost_usd,
+       COALESCE(regexp_replace(arg_max(event_type, (sequence_number, emitted_at, event_id))
+                FILTER (WHERE event_type IN ('session_completed', 'session_failed')), '^session_', ''),
+                'running') AS outcome
+FROM e GROUP BY session_id
+"""

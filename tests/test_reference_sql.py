@@ -52,6 +52,8 @@ CASES = [
     (IG.append_telemetry, IG.APPEND_TELEMETRY_SQL),
     (IG.expire_events, IG.EXPIRE_EVENTS_SQL),
     (IG.hook_events, IG.HOOK_EVENTS_SQL),
+    (AN.session_role_costs, AN.SESSION_ROLE_COSTS_SQL),
+    (AN.session_summaries, AN.SESSION_SUMMARIES_SQL),
 ]
 
 

@@ -16,8 +16,9 @@ EVENT_COLUMNS = ["event_id", "session_id", "agent_id", "agent_role", "event_type
 def distinct_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``event_id``: the copy that arrived first (unknown arrival last).
 
-    A hash aggregate on ``event_id`` with partial aggregation, so copies collapse on the
-    map side before the shuffle; no group is larger than one event's copies.
+    An aggregation on ``event_id`` with partial aggregation, so copies collapse on the map
+    side before the shuffle; no group is larger than one event's copies. (The chosen copy is
+    a struct, so Spark aggregates by sorting, which spills to disk instead of failing.)
     """
     cols = [c for c in (columns or EVENT_COLUMNS) if c != "event_id"]
     picked = events.groupBy("event_id").agg(

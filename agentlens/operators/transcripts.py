@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from agentlens.functions.columns import (elapsed_ms, is_json_object, json_field, json_field_text,
                                          json_truthy, strip_ws, utc_day, uuid_from,
                                          with_strict_json)
-from agentlens.functions.layout import broadcast_if_small
+from agentlens.functions.layout import broadcast_if_small, spread
 from agentlens.schemas import DEFAULT_INPUT_USD_PER_MTOK, DEFAULT_OUTPUT_USD_PER_MTOK, UUID_PATTERN
 
 RECORD_TYPES = ["tool_call", "tool_result", "final_response"]
@@ -28,23 +28,29 @@ PAIR_COLUMNS = ["run_id", "call_line", "result_line", "call_id", "tool_name", "l
                 "tokens_in", "tokens_out"]
 
 
+def _typed_records(lines: DataFrame) -> DataFrame:
+    """Lines that are exactly one JSON object with a known record type, with the parsed value."""
+    text = lines.select("run_id", "line_no", "ts", strip_ws(F.col("line")).alias("_text"))
+    typed = with_strict_json(text, "_text", "v").drop("_text").withColumn("type", json_field(F.col("v"), "type"))
+    return typed.filter(is_json_object(F.col("v")) & F.col("type").isin(RECORD_TYPES))
+
+
 def parse_transcripts(lines: DataFrame) -> DataFrame:
     """Typed records: lines that are one JSON object of a known type, up to and including the
     run's first final response. Blank, non-JSON, non-object, thinking and unknown lines are
     noise; a call's name defaults to ``unknown`` and its args to ``{}``."""
-    # Distribute by run before parsing: the per-run window below needs this partitioning
-    # anyway, and the parsing work is then spread over all tasks.
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = lines.select("run_id", "line_no", "ts", strip_ws(F.col("line")).alias("_text")).repartition(n, "run_id")
-    typed = with_strict_json(spread, "_text", "v").drop("_text").withColumn(
-        "type", json_field(F.col("v"), "type"))
-    # The keep flag is applied after the per-run window, so that the filter cannot be moved
-    # (and the parse duplicated) below the shuffle.
-    typed = typed.withColumn("_keep", is_json_object(F.col("v")) & F.col("type").isin(RECORD_TYPES))
-    first_final = F.min(F.when(F.col("_keep") & (F.col("type") == "final_response"), F.col("line_no"))) \
-        .over(Window.partitionBy("run_id"))
-    kept = typed.withColumn("_final", first_final).filter(
-        F.col("_keep") & (F.col("_final").isNull() | (F.col("line_no") <= F.col("_final"))))
+    # Parsing is row-local work: spread it over all cores when the input arrives in few
+    # partitions. The cut after a run's first final response is a per-run aggregate (with
+    # partial aggregation) joined back, so a run with very many lines is not one task; it is
+    # found among the few lines that can be final responses (their text names the type, or
+    # holds a unicode escape that might spell it), so full lines are parsed once.
+    spread_lines = spread(lines)
+    typed = _typed_records(spread_lines)
+    candidates = spread_lines.filter(F.col("line").contains("final_response") | F.col("line").contains("\\u"))
+    finals = _typed_records(candidates).filter(F.col("type") == "final_response").groupBy("run_id").agg(
+        F.min("line_no").alias("_final"))
+    kept = typed.join(finals, "run_id", "left").filter(
+        F.col("_final").isNull() | (F.col("line_no") <= F.col("_final")))
     v = F.col("v")
     is_call, is_result, is_final = (F.col("type") == t for t in RECORD_TYPES)
     return kept.select(

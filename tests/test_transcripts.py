@@ -163,3 +163,11 @@ def test_verifier_fallback_counts(spark):
     _, outputs = _outputs(spark, [("verifier", "looks fine to me")])
     fb = RO.verifier_feedback(outputs).collect()[0]
     assert (fb.verdict, fb.issue_count, fb.tests_passed, fb.tests_failed, fb.tests_errors) == ("fail", 1, 0, 0, 1)
+
+
+def test_escaped_final_response_still_ends_the_run(spark):
+    rows = [("r", 0, 0, '{"type":"tool_call","id":"a"}'),
+            ("r", 1, 0, '{"type":"final\\u005fresponse","content":"done"}'),
+            ("r", 2, 0, '{"type":"tool_call","id":"b"}')]
+    got = TR.parse_transcripts(_lines(spark, rows)).collect()
+    assert [(r.line_no, r.type) for r in got] == [(0, "tool_call"), (1, "final_response")]

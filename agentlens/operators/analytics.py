@@ -241,3 +241,24 @@ def session_summaries(events: DataFrame) -> DataFrame:
         "events", "calls_started", "calls_finished", "calls_failed", "retries", "handoffs",
         "completion_tokens", "cost_usd",
         F.coalesce(F.regexp_replace("_last_terminal", "^session_", ""), F.lit("running")).alias("outcome"))
+
+
+def handoff_latency(events: DataFrame) -> DataFrame:
+    """Per handoff event: how long the receiving role took to make its first tool call in the
+    session after the handoff (null when it made none). A forward as-of lookup, split by day
+    so that a session with very many events is not one task."""
+    from agentlens.functions.asof import next_at_or_after
+    cols = ["session_id", "agent_role", "event_type", "emitted_at", "server_received_at", "payload"]
+    once = distinct_events(events.filter(F.col("event_type").isin("agent_handoff", "tool_call_started"))
+                           .select("event_id", *cols), cols)
+    handoffs = with_payload(once.filter(F.col("event_type") == "agent_handoff"), ["from_role", "to_role"]).select(
+        "event_id", "session_id", F.col("p_from_role").alias("from_role"), F.col("p_to_role").alias("to_role"),
+        F.col("emitted_at").alias("handoff_at"))
+    calls = once.filter(F.col("event_type") == "tool_call_started").select(
+        "session_id", F.col("agent_role").alias("to_role"), F.col("emitted_at").alias("call_at"))
+    matched = next_at_or_after(handoffs, calls, ["session_id", "to_role"], "handoff_at", "call_at",
+                               "event_id", "next_call_at")
+    return matched.select(
+        "session_id", F.col("event_id").alias("handoff_event_id"), "from_role", "to_role", "handoff_at",
+        "next_call_at",
+        ((F.unix_micros("next_call_at") - F.unix_micros("handoff_at")) / 1000.0).alias("latency_ms"))

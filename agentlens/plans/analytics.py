@@ -152,6 +152,11 @@ def session_summaries(spark: SparkSession, root: str) -> DataFrame:
     return A.session_summaries(_events(spark, root))
 
 
+def handoff_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long each role takes to start working after a handoff to it."""
+    return A.handoff_latency(_events(spark, root))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the reports above.
 
 METRIC_ROWS_SQL = """
@@ -478,3 +483,19 @@ SELECT session_id, MIN(emitted_at) AS first_event_at, MAX(emitted_at) AS last_ev
                 'running') AS outcome
 FROM e GROUP BY session_id
 """
+
+HANDOFF_LATENCY_SQL = """
+WITH e AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY server_received_at NULLS LAST) AS k
+                 FROM agent_events WHERE event_type IN ('agent_handoff', 'tool_call_started')) WHERE k = 1
+), h AS (
+  SELECT event_id, session_id, json_extract_string(payload, '$.from_role') AS from_role,
+         json_extract_string(payload, '$.to_role') AS to_role, emitted_at AS handoff_at
+  FROM e WHERE event_type = 'agent_handoff'
+), c AS (SELECT session_id, agent_role, emitted_at FROM e WHERE event_type = 'tool_call_started')
+SELECT h.session_id, h.event_id AS handoff_event_id, h.from_role, h.to_role, h.handoff_at,
+       MIN(c.emitted_at) AS next_call_at,
+       (epoch_us(MIN(c.emitted_at)) - epoch_us(h.handoff_at)) / 1000.0 AS latency_ms
+FROM h LEFT JOIN c ON c.session_id = h.session_id AND c.agent_role = h.to_role AND c.emitted_at >= h.handoff_at
+GROUP BY h.session_id, h.event_id, h.from_role, h.to_role, h.handoff_at
+"""

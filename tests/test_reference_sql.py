@@ -54,6 +54,7 @@ CASES = [
     (IG.hook_events, IG.HOOK_EVENTS_SQL),
     (AN.session_role_costs, AN.SESSION_ROLE_COSTS_SQL),
     (AN.session_summaries, AN.SESSION_SUMMARIES_SQL),
+    (AN.handoff_latency, AN.HANDOFF_LATENCY_SQL),
 ]
 
 

@@ -142,3 +142,19 @@ def test_replay_running_totals_split_over_chunks(spark):
     assert [r.step for r in got] == list(range(1, 8))
     assert [r.calls for r in got] == [1, 2, 3, 3, 3, 3, 3]
     assert got[-1].tokens == 30 and got[-1].errors == 1 and round(got[-1].cost, 9) == 0.003
+
+
+def test_handoff_latency_finds_matches_on_later_days_and_at_the_same_time(spark):
+    def ev(eid, session, role, etype, when, payload):
+        return (eid, session, f"{role}-x", role, etype, 0, when, when, json.dumps(payload))
+    day = dt.datetime(2026, 9, 1, 23, 59, tzinfo=dt.timezone.utc)
+    rows = [ev("h1", "s", "planner", "agent_handoff", day, {"from_role": "planner", "to_role": "researcher"}),
+            ev("c1", "s", "researcher", "tool_call_started", day + dt.timedelta(days=2), {"tool_name": "t"}),
+            ev("h2", "s", "researcher", "agent_handoff", day + dt.timedelta(days=3),
+               {"from_role": "researcher", "to_role": "executor"}),
+            ev("c2", "s", "executor", "tool_call_started", day + dt.timedelta(days=3), {"tool_name": "t"}),
+            ev("h3", "s", "executor", "agent_handoff", day + dt.timedelta(days=4),
+               {"from_role": "executor", "to_role": "verifier"}),
+            ev("c0", "s", "verifier", "tool_call_started", day, {"tool_name": "t"})]
+    got = {r.handoff_event_id: r.latency_ms for r in A.handoff_latency(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()}
+    assert got == {"h1": 2 * 86400000.0, "h2": 0.0, "h3": None}

@@ -173,7 +173,7 @@ def event_records_of(events: DataFrame) -> DataFrame:
     payload = F.to_json(F.struct(
         "event_id", "session_id", "agent_id", "agent_role", "event_type", "tool_name", "tool_call_id",
         "latency_ms", "completion_tokens", F.col("cost_usd").cast("double").alias("cost_usd"),
-        F.date_format("emitted_at", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("emitted_at"),
+        F.date_format("emitted_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("emitted_at"),
         F.when(F.col("event_type") == "tool_call_failed", F.lit("tool_error")).alias("error_type")))
     return events.withColumn("event_id", uuid_from(F.lit("transcript"), "run_id", "line_no")) \
         .withColumn("payload", payload)

@@ -45,3 +45,22 @@ def test_no_unpartitioned_windows_over_events(spark, sf0001):
             if "Window [" in line and "windowspecdefinition(" in line:
                 spec = line.split("windowspecdefinition(")[1]
                 assert not spec.startswith("specifiedwindowframe") or "_pid" in line, line
+
+
+def test_day_and_month_buckets_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from agentlens.plans import ingest as IG
+
+    def run():
+        trend = AN.daily_tool_trend(spark, sf0001).selectExpr("cast(day AS string)", "tool_name", "agent_role", "calls")
+        hist = AN.slo_history(spark, sf0001).selectExpr("unix_micros(as_of)", "slo_name", "total_events")
+        months = IG.append_telemetry(spark, sf0001).selectExpr("event_id", "month")
+        costs = TP.model_cost_by_day(spark, sf0001).selectExpr("model", "cast(day AS string)", "calls")
+        return [sorted(map(tuple, df.collect())) for df in (trend, hist, months, costs)]
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after

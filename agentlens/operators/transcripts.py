@@ -18,6 +18,9 @@ from agentlens.schemas import DEFAULT_INPUT_USD_PER_MTOK, DEFAULT_OUTPUT_USD_PER
 
 RECORD_TYPES = ["tool_call", "tool_result", "final_response"]
 
+# Lines per chunk when records are paired (see pair_tool_calls).
+PAIR_CHUNK_LINES = 4096
+
 # A price list up to this many models is broadcast to the pricing join.
 PRICE_LIST_BROADCAST_ROWS = 100_000
 
@@ -74,11 +77,23 @@ def pair_tool_calls(records: DataFrame) -> DataFrame:
     consumes it, so a result pairs exactly when the previous record of the same run and id
     is a call. Latency is the reported value, or the elapsed time when that is missing or 0;
     a call failed when its ``error`` is truthy.
+    The previous record is looked up per (run, id, chunk of lines); the first record of a chunk
+    takes the last record of the nearest earlier chunk from a table with one row per chunk, so
+    a run that reuses one id for very many lines is spread over many tasks.
     """
-    cr = records.filter(F.col("type").isin("tool_call", "tool_result") & F.col("call_id").isNotNull())
-    w = Window.partitionBy("run_id", "call_id").orderBy("line_no")
-    prev = cr.select("*", F.lag("type").over(w).alias("_ptype"), F.lag("line_no").over(w).alias("call_line"),
-                     F.lag("ts").over(w).alias("call_ts"), F.lag("name").over(w).alias("tool_name"))
+    key = ["run_id", "call_id"]
+    cr = records.filter(F.col("type").isin("tool_call", "tool_result") & F.col("call_id").isNotNull()) \
+        .withColumn("_chunk", F.floor(F.col("line_no") / PAIR_CHUNK_LINES))
+    rec = F.struct(F.col("type").alias("type"), F.col("line_no").alias("line_no"), F.col("ts").alias("ts"),
+                   F.col("name").alias("name"))
+    inside = Window.partitionBy(*key, "_chunk").orderBy("line_no")
+    local = cr.withColumn("_prev", F.lag(rec).over(inside))
+    lasts = cr.groupBy(*key, "_chunk").agg(F.max_by(rec, F.col("line_no")).alias("_last"))
+    carried = lasts.select(*key, "_chunk", F.lag("_last").over(Window.partitionBy(*key).orderBy("_chunk"))
+                           .alias("_carry"))
+    linked = local.join(carried, [*key, "_chunk"], "left").withColumn("_p", F.coalesce("_prev", "_carry"))
+    prev = linked.select("*", F.col("_p.type").alias("_ptype"), F.col("_p.line_no").alias("call_line"),
+                         F.col("_p.ts").alias("call_ts"), F.col("_p.name").alias("tool_name"))
     pairs = prev.filter((F.col("type") == "tool_result") & (F.col("_ptype") == "tool_call"))
     reported = F.col("latency_ms")
     return pairs.select(

@@ -171,3 +171,12 @@ def test_escaped_final_response_still_ends_the_run(spark):
             ("r", 2, 0, '{"type":"tool_call","id":"b"}')]
     got = TR.parse_transcripts(_lines(spark, rows)).collect()
     assert [(r.line_no, r.type) for r in got] == [(0, "tool_call"), (1, "final_response")]
+
+
+def test_pairing_across_line_chunks_matches_python(spark, sf001, monkeypatch):
+    monkeypatch.setattr(TR, "PAIR_CHUNK_LINES", 2)
+    lines = _table(spark, sf001, "transcript_lines").toPandas()
+    expected = pd.DataFrame(BF.pairs(BF.records(lines)))
+    actual = TR.pair_tool_calls(TR.parse_transcripts(_table(spark, sf001, "transcript_lines"))) \
+        .select(TR.PAIR_COLUMNS).toPandas()
+    assert_same_rows(actual, expected[actual.columns])

@@ -132,11 +132,6 @@ def money(c: Column, scale: int = 8) -> Column:
     return F.round(c.cast(f"decimal(38,{max(scale + 10, 18)})"), scale).cast(f"decimal(18,{scale})")
 
 
-def event_order() -> list[Column]:
-    """Event order: sequence number, then emission time, then event id."""
-    return [F.col("sequence_number"), F.col("emitted_at"), F.col("event_id")]
-
-
 def arrival_first_key() -> Column:
     """Orders copies of one event: earliest arrival first, unknown arrival last."""
     return F.struct(F.col("server_received_at").isNull().alias("late"),

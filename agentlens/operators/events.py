@@ -53,7 +53,13 @@ def tool_call_metrics(events: DataFrame) -> DataFrame:
         "emitted_at", "server_received_at", "payload")
     once = distinct_events(outcome, ["session_id", "agent_id", "agent_role", "event_type",
                                      "emitted_at", "server_received_at", "payload"])
-    p = with_payload(once, ["tool_name", "latency_ms", "completion_tokens", "cost_usd"])
+    return metric_rows(once)
+
+
+def metric_rows(outcomes: DataFrame) -> DataFrame:
+    """The fact-table projection of finished and failed call events that are already one row
+    per event (row by row, so it also applies to a de-duplicated stream)."""
+    p = with_payload(outcomes, ["tool_name", "latency_ms", "completion_tokens", "cost_usd"])
     finished = F.col("event_type") == "tool_call_finished"
     return p.select(
         "event_id", "session_id", "agent_id", "agent_role",

@@ -15,12 +15,3 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows (counting stops after
-    ``max_rows + 1``); otherwise leave it to a shuffle join. For lookup tables such as a price
-    list, whose size does not grow with the data but is not fixed in code."""
-    from pyspark.sql import functions as F
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from agentlens.functions.columns import (elapsed_ms, is_json_object, json_field, json_field_text,
                                          json_truthy, strip_ws, utc_day, uuid_from,
                                          with_strict_json)
-from agentlens.functions.layout import broadcast_if_small, spread
+from agentlens.functions.layout import spread
 from agentlens.schemas import DEFAULT_INPUT_USD_PER_MTOK, DEFAULT_OUTPUT_USD_PER_MTOK, UUID_PATTERN
 
 RECORD_TYPES = ["tool_call", "tool_result", "final_response"]
@@ -21,8 +21,6 @@ RECORD_TYPES = ["tool_call", "tool_result", "final_response"]
 # Lines per chunk when records are paired (see pair_tool_calls).
 PAIR_CHUNK_LINES = 4096
 
-# A price list up to this many models is broadcast to the pricing join.
-PRICE_LIST_BROADCAST_ROWS = 100_000
 
 RECORD_COLUMNS = ["run_id", "line_no", "ts", "type", "call_id", "name", "args", "output", "latency_ms",
                   "error", "tokens_in", "tokens_out", "content", "total_tokens"]
@@ -89,8 +87,10 @@ def pair_tool_calls(records: DataFrame) -> DataFrame:
     inside = Window.partitionBy(*key, "_chunk").orderBy("line_no")
     local = cr.withColumn("_prev", F.lag(rec).over(inside))
     lasts = cr.groupBy(*key, "_chunk").agg(F.max_by(rec, F.col("line_no")).alias("_last"))
+    # Only keys spanning several chunks carry anything; usually none do, and the small carry
+    # table is then broadcast by the adaptive planner.
     carried = lasts.select(*key, "_chunk", F.lag("_last").over(Window.partitionBy(*key).orderBy("_chunk"))
-                           .alias("_carry"))
+                           .alias("_carry")).filter(F.col("_carry").isNotNull())
     linked = local.join(carried, [*key, "_chunk"], "left").withColumn("_p", F.coalesce("_prev", "_carry"))
     prev = linked.select("*", F.col("_p.type").alias("_ptype"), F.col("_p.line_no").alias("call_line"),
                          F.col("_p.ts").alias("call_ts"), F.col("_p.name").alias("tool_name"))
@@ -115,10 +115,11 @@ def price(tokens_in: F.Column, tokens_out: F.Column, input_rate: F.Column, outpu
 
 def price_calls(pairs: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Pairs with their run's model and cost. Models match the price list exactly; unknown
-    models use the default rates. The price list is broadcast when its size is checked small."""
+    models use the default rates. The price list is a small catalogue: the planner broadcasts
+    it when its measured size is under the broadcast threshold, else it is a shuffle join."""
     model = runs.select("run_id", "model", "session_id", "agent_role")
     rates = prices.select("model", F.col("input_usd_per_mtok").alias("_in"), F.col("output_usd_per_mtok").alias("_out"))
-    j = pairs.join(model, "run_id", "left").join(broadcast_if_small(rates, PRICE_LIST_BROADCAST_ROWS), "model", "left")
+    j = pairs.join(model, "run_id", "left").join(rates, "model", "left")
     return j.withColumn("cost_usd", price(
         F.col("tokens_in"), F.col("tokens_out"),
         F.coalesce("_in", F.lit(DEFAULT_INPUT_USD_PER_MTOK).cast("decimal(9,3)")),

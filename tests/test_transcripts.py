@@ -180,3 +180,51 @@ def test_pairing_across_line_chunks_matches_python(spark, sf001, monkeypatch):
     actual = TR.pair_tool_calls(TR.parse_transcripts(_table(spark, sf001, "transcript_lines"))) \
         .select(TR.PAIR_COLUMNS).toPandas()
     assert_same_rows(actual, expected[actual.columns])
+
+
+@pytest.mark.parametrize("root", ROOTS, ids=lambda p: p.rsplit("/", 1)[-1])
+def test_handoffs_and_first_pass_match_python(spark, root):
+    lines = _table(spark, root, "transcript_lines").toPandas()
+    runs = _table(spark, root, "agent_runs").toPandas()
+    finals = {r["run_id"]: r for r in BF.records(lines) if r["type"] == "final_response"}
+    parsed = {}
+    for r in runs.itertuples():
+        f = finals.get(r.run_id)
+        if f is not None:
+            content = f["obj"].get("content")
+            parsed[r.run_id] = BF.role_output(r.agent_role, content if isinstance(content, str) else "") + (f["ts"],)
+    nxt = {"planner": ("researcher", "task_graph"), "researcher": ("executor", "evidence_bundle"),
+           "executor": ("verifier", "patch_set")}
+    got = {r.run_id: r for r in PT.handoffs(spark, root).collect()}
+    for r in runs.itertuples():
+        if r.agent_role not in nxt:
+            assert r.run_id not in got
+            continue
+        h = got[r.run_id]
+        ok, obj, value, _ = parsed.get(r.run_id, (False, False, None, None))
+        failed = r.error is not None or (ok and not obj)
+        assert (h.to_role, h.artifact_type, h.artifact_ref, h.status) == \
+            (*nxt[r.agent_role], r.task_id, "failed" if failed else "completed")
+        if r.agent_role == "executor":
+            doc = value if isinstance(value, dict) else {}
+            count = (lambda k: len(doc[k]) if isinstance(doc.get(k), list) else 0)
+            assert (h.patch_count, h.command_count) == (count("patches"), count("commands_to_run"))
+        else:
+            assert h.patch_count is None and h.command_count is None
+
+    as_of = pd.Timestamp("2026-11-01T00:00:00Z")
+    first = {}
+    for r in runs.itertuples():
+        if r.agent_role != "verifier" or r.run_id not in parsed:
+            continue
+        ok, obj, value, ts = parsed[r.run_id]
+        if ok and not obj:
+            continue
+        verdict = value.get("verdict", "fail") if isinstance(value, dict) else "fail"
+        stamp = pd.Timestamp(ts)
+        key = (stamp.tz_localize("UTC") if stamp.tzinfo is None else stamp.tz_convert("UTC"), r.run_id)
+        if r.session_id not in first or key < first[r.session_id][0]:
+            first[r.session_id] = (key, verdict)
+    inside = [v for (t, _), v in first.values() if as_of - pd.Timedelta(hours=24) <= t <= as_of]
+    row = PT.slo_executor_first_pass(spark, root).collect()[0]
+    assert (row.total_events, row.good_events) == (len(inside), sum(v == "pass" for v in inside))

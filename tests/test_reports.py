@@ -158,3 +158,30 @@ def test_handoff_latency_finds_matches_on_later_days_and_at_the_same_time(spark)
             ev("c0", "s", "verifier", "tool_call_started", day, {"tool_name": "t"})]
     got = {r.handoff_event_id: r.latency_ms for r in A.handoff_latency(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()}
     assert got == {"h1": 2 * 86400000.0, "h2": 0.0, "h3": None}
+
+
+def test_orphans_use_the_first_write_and_never_know_the_nil_session(spark):
+    from agentlens.operators import graphs as G
+    from agentlens.operators import invocations as INV
+    t = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    changes = spark.createDataFrame(
+        [(1, "known", t, "create", "pending", "d", None, None, None, None, None, None),
+         (2, "00000000-0000-0000-0000-000000000000", t, "create", "pending", "d", None, None, None, None, None, None)],
+        "change_id bigint, session_id string, changed_at timestamp, change_kind string, status string, "
+        "task_description string, initiator string, task_graph_id string, total_tokens bigint, "
+        "total_cost_usd decimal(18,8), total_latency_ms decimal(18,2), metadata string")
+    writes = spark.createDataFrame(
+        [("g1", "known", t, "pending", "[]", "{}"), ("g1", "ghost", t + dt.timedelta(seconds=1), "running", "[]", "{}"),
+         ("g2", "ghost", t, "pending", "[]", "{}")],
+        "graph_id string, session_id string, written_at timestamp, status string, nodes string, adjacency string")
+    calls = events(spark, [
+        ("e1", "00000000-0000-0000-0000-000000000000", "executor", "tool_call_finished", 0,
+         {"tool_call_id": "c1", "tool_name": "t", "latency_ms": 1.0}),
+        ("e2", "known", "executor", "tool_call_finished", 0, {"tool_call_id": "c2", "tool_name": "t", "latency_ms": 1.0}),
+        ("e3", "ghost", "executor", "tool_call_failed", 5,
+         {"tool_call_id": "c2", "tool_name": "t", "error_type": "x", "error_message": "y"})])
+    snapshot = SS.session_snapshot(changes)
+    got = sorted((r.table_name, r.row_key, r.session_id) for r in SS.orphan_rows(
+        snapshot, G.latest_graphs(writes), INV.upsert_invocations(None, calls)).collect())
+    assert got == [("task_graphs", "g2", "ghost"),
+                   ("tool_invocations", "c1", "00000000-0000-0000-0000-000000000000")]

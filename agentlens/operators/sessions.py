@@ -51,8 +51,10 @@ def session_snapshot(changes: DataFrame) -> DataFrame:
 
 
 def get_session(snapshot: DataFrame, ids: DataFrame) -> DataFrame:
-    """Full rows of the requested session ids (exact match); unknown ids give no row."""
-    wanted = ids.select(F.col(ids.columns[0]).alias("session_id")).distinct()
+    """Full rows of the requested session ids (exact match); unknown ids and the nil session
+    of anonymous reports give no row."""
+    wanted = ids.select(F.col(ids.columns[0]).alias("session_id")).distinct() \
+        .filter(F.col("session_id") != NIL_SESSION)
     return snapshot.join(wanted, "session_id", "left_semi")
 
 

@@ -185,3 +185,17 @@ def test_orphans_use_the_first_write_and_never_know_the_nil_session(spark):
         snapshot, G.latest_graphs(writes), INV.upsert_invocations(None, calls)).collect())
     assert got == [("task_graphs", "g2", "ghost"),
                    ("tool_invocations", "c1", "00000000-0000-0000-0000-000000000000")]
+
+
+def test_get_session_gives_no_row_for_unknown_ids_or_the_nil_session(spark):
+    t = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    nil = "00000000-0000-0000-0000-000000000000"
+    changes = spark.createDataFrame(
+        [(1, "a", t, "create", "pending", "d", None, None, None, None, None, None),
+         (2, nil, t, "create", "pending", "d", None, None, None, None, None, None)],
+        "change_id bigint, session_id string, changed_at timestamp, change_kind string, status string, "
+        "task_description string, initiator string, task_graph_id string, total_tokens bigint, "
+        "total_cost_usd decimal(18,8), total_latency_ms decimal(18,2), metadata string")
+    ids = spark.createDataFrame([("a",), ("a",), ("A",), (nil,), ("missing",)], "id string")
+    got = [r.session_id for r in SS.get_session(SS.session_snapshot(changes), ids).collect()]
+    assert got == ["a"]

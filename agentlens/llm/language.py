@@ -22,7 +22,7 @@ LETTERS = regex.compile(r"\p{L}{1,32}")
 #: Longest piece, in letters, that the lattice considers; the start of a word counts as one.
 PIECE_LETTERS = 8
 #: Words whose scores a task keeps from batch to batch before it starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 120_000
 UNKNOWN = "und"
 
 
@@ -216,7 +216,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
         known: dict[str, int] = {}
         scores: list[np.ndarray] = []
         for texts in batches:
-            parts = [texts.iloc[at:at + 500] for at in range(0, len(texts), 500)] or [texts]
+            parts = [texts.iloc[at:at + 200] for at in range(0, len(texts), 200)] or [texts]
             yield pd.concat([model.predict(list(map(words, part)), known, scores) for part in parts])
 
     return predicted(text)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words whose ids a task keeps from batch to batch before it starts anew.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -117,9 +117,10 @@ def encoder_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _groups(texts: pd.Series) -> Iterator[pd.Series]:
-    """Parts of a batch, so that only some texts' words are held at a time."""
-    yield from (texts.iloc[at:at + 200] for at in range(0, len(texts), 200))
+@lru_cache(maxsize=2)
+def load(path: str) -> Encoder:
+    """The encoder of a vocabulary file, read once by each Python worker."""
+    return Encoder(path)
 
 
 def encode(text: Column, path: str) -> Column:
@@ -127,10 +128,8 @@ def encode(text: Column, path: str) -> Column:
 
     ``path``: the vocabulary file, readable by every executor. Only the text is read."""
     @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(path)
-        for texts in batches:
-            yield pd.Series([ids for part in _groups(texts) for ids in encoder.encode([t or "" for t in part])], dtype=object)
+    def encoded(texts: pd.Series) -> pd.Series:
+        return pd.Series(load(path).encode([t or "" for t in texts]), dtype=object)
 
     return encoded(text)
 
@@ -138,9 +137,7 @@ def encode(text: Column, path: str) -> Column:
 def decode(ids: Column, path: str) -> Column:
     """The text of ids as ``encode`` gives them; null ids give null."""
     @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(path)
-        for some in batches:
-            yield pd.Series([None if i is None else encoder.decode(i) for i in some], dtype=object)
+    def decoded(some: pd.Series) -> pd.Series:
+        return pd.Series([None if i is None else load(path).decode(i) for i in some], dtype=object)
 
     return decoded(ids)

@@ -83,7 +83,7 @@ def with_next(docs: DataFrame, id_col: str, text_col: str, groups: int) -> DataF
     keyed = docs.select(F.col(id_col).alias("id"), order.alias("key"), F.xxhash64(text_col).alias("tie"), F.col(text_col).alias("text"))
     ids = keyed.select(F.col("key").cast("double").alias("at"))
     cuts = sorted(set(ids.approxQuantile("at", [i / groups for i in range(1, groups)], 0.2 / groups)))
-    ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="range")
+    ranges = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="at", outputCol="range")
 
     def ranged(frame: DataFrame) -> DataFrame:
         return ranges.transform(frame.withColumn("at", F.col("key").cast("double"))).drop("at").withColumn("part", -F.col("range").cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agentlens.llm import language, packing, repeats, secrets, simhash
 from agentlens.llm.jobs import held_out
-from agentlens.llm.tables import read, stored
+from agentlens.llm.tables import read, small_batches, stored
 
 #: Documents whose language is less sure than this are rejected.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -21,6 +21,7 @@ def with_text(docs: DataFrame, text) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents written in one of the languages that the table names; those without letters go."""
+    small_batches(spark)
     model = language.fit(docs.where(~held_out()), language.vocabulary_path())
     found = docs.withColumn("_found", language.identify(F.col("text"), model))
     return found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
@@ -28,12 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; repeated rows stay once."""
+    small_batches(spark)
     copies = simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without sentences and lines that an earlier one has; what is left empty goes."""
+    small_batches(spark)
     kept = repeats.remove_repeats(docs)
     kept = kept.where((F.size("removed") == 0) | (F.length(F.trim("text")) > 0))
     return with_text(kept, F.col("text")).select(docs.columns)
@@ -41,6 +44,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with a placeholder for each secret."""
+    small_batches(spark)
     return with_text(docs, secrets.masked(F.col("text")))
 
 

@@ -59,23 +59,27 @@ def uuid_from(*parts: str | Column) -> Column:
 
 
 def strict_json_wrapper(text: str | Column) -> Column:
-    """The text parsed inside a wrapper object ``{"v": <text>, "end": 1}`` (see ``strict_json``)."""
-    return F.try_parse_json(F.concat(F.lit('{"v":'), col(text), F.lit(',"end":1}')))
+    """The text parsed as a member of an object and as the element of an array (see ``strict_json``)."""
+    return F.struct(F.try_parse_json(F.concat(F.lit('{"v":'), col(text), F.lit(',"end":1}'))).alias("member"),
+                    F.try_parse_json(F.concat(F.lit("["), col(text), F.lit("]"))).alias("element"))
 
 
 def strict_json_value(wrapper: str | Column) -> Column:
     """The value of a parsed wrapper when the text was exactly one JSON value, else null."""
-    w = col(wrapper)
-    return F.when(F.try_variant_get(w, "$.end", "int") == 1, F.try_variant_get(w, "$.v", "variant"))
+    member, element = col(wrapper)["member"], col(wrapper)["element"]
+    return F.when((F.try_variant_get(member, "$.end", "int") == 1)
+                  & (F.size(F.try_variant_get(element, "$", "array<variant>")) == 1),
+                  F.try_variant_get(member, "$.v", "variant"))
 
 
 def strict_json(text: str | Column) -> Column:
     """Parse text as exactly one JSON value, as a variant; null when invalid.
 
-    ``try_parse_json`` alone accepts trailing text after the first value, so the text is
-    parsed inside a wrapper object whose closing member must survive. Where throughput
-    matters, project ``strict_json_wrapper`` into its own column first and apply
-    ``strict_json_value`` to it, so the text is parsed once.
+    ``try_parse_json`` alone accepts trailing text after the first value. Inside an object whose
+    closing member must survive, trailing text can only be more members; inside an array, more
+    members are an error and more values are counted. Where throughput matters, project
+    ``strict_json_wrapper`` into its own column first and apply ``strict_json_value`` to it, so
+    the text is parsed once.
     """
     return strict_json_value(strict_json_wrapper(text))
 

@@ -56,9 +56,9 @@ def tool_call_metrics(events: DataFrame) -> DataFrame:
     return metric_rows(once)
 
 
-def metric_rows(outcomes: DataFrame) -> DataFrame:
+def metric_rows(outcomes: DataFrame, also: list[str] | None = None) -> DataFrame:
     """The fact-table projection of finished and failed call events that are already one row
-    per event (row by row, so it also applies to a de-duplicated stream)."""
+    per event (row by row, so it also applies to a de-duplicated stream), with the columns ``also``."""
     p = with_payload(outcomes, ["tool_name", "latency_ms", "completion_tokens", "cost_usd"])
     finished = F.col("event_type") == "tool_call_finished"
     return p.select(
@@ -72,4 +72,5 @@ def metric_rows(outcomes: DataFrame) -> DataFrame:
         F.when(finished, F.coalesce(F.col("p_cost_usd"), F.lit(0.0))).otherwise(F.lit(0.0))
         .alias("cost_usd"),
         F.when(finished, F.lit("completed")).otherwise(F.lit("failed")).alias("status"),
+        *(also or []),
     )

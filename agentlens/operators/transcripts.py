@@ -101,6 +101,7 @@ def pair_tool_calls(records: DataFrame) -> DataFrame:
         F.when(reported.isNotNull() & (reported != 0), reported)
         .otherwise(elapsed_ms("call_ts", "ts")).alias("latency_ms"),
         json_truthy(F.try_parse_json("error")).alias("failed"),
+        F.coalesce(F.try_variant_get(F.try_parse_json("error"), "$", "string"), F.col("error")).alias("error_message"),
         F.coalesce("tokens_in", F.lit(0)).cast("bigint").alias("tokens_in"),
         F.coalesce("tokens_out", F.lit(0)).cast("bigint").alias("tokens_out"),
         F.col("call_ts"), F.col("ts").alias("result_ts"))
@@ -167,7 +168,7 @@ def transcript_events(records: DataFrame, priced: DataFrame, runs: DataFrame) ->
         "run_id", "line_no", "session_id", "agent_id", "agent_role",
         F.lit("tool_call_started").alias("event_type"), F.col("name").alias("tool_name"),
         F.lit(None).cast("double").alias("latency_ms"), F.lit(None).cast("bigint").alias("completion_tokens"),
-        F.lit(None).cast("decimal(18,8)").alias("cost_usd"),
+        F.lit(None).cast("decimal(18,8)").alias("cost_usd"), F.lit(None).cast("string").alias("error_message"),
         stable_call_id(F.col("run_id"), F.col("call_id"), F.col("line_no")).alias("tool_call_id"),
         F.col("ts").alias("emitted_at"))
     failed = F.col("failed")
@@ -178,6 +179,7 @@ def transcript_events(records: DataFrame, priced: DataFrame, runs: DataFrame) ->
         F.when(~failed, F.col("latency_ms")).alias("latency_ms"),
         F.when(~failed, F.col("tokens_out")).alias("completion_tokens"),
         F.when(~failed, F.col("cost_usd")).alias("cost_usd"),
+        F.when(failed, F.col("error_message")).alias("error_message"),
         stable_call_id(F.col("run_id"), F.col("call_id"), F.col("call_line")).alias("tool_call_id"),
         F.col("result_ts").alias("emitted_at"))
     return calls.unionByName(outcomes)
@@ -190,7 +192,7 @@ def event_records_of(events: DataFrame) -> DataFrame:
         "event_id", "session_id", "agent_id", "agent_role", "event_type", "tool_name", "tool_call_id",
         "latency_ms", "completion_tokens", F.col("cost_usd").cast("double").alias("cost_usd"),
         F.date_format("emitted_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("emitted_at"),
-        F.when(F.col("event_type") == "tool_call_failed", F.lit("tool_error")).alias("error_type")))
+        F.when(F.col("event_type") == "tool_call_failed", F.lit("tool_error")).alias("error_type"), "error_message"))
     return events.withColumn("event_id", uuid_from(F.lit("transcript"), "run_id", "line_no")) \
         .withColumn("payload", payload)
 

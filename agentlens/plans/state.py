@@ -4,7 +4,7 @@ checkpoint folder and return what they wrote."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens.operators import graphs as G
@@ -79,7 +79,7 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def purge_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Remove failed sessions with their graphs, task nodes and invocations; each purged
-    table is written as a new version, and the kept and removed row counts are reported."""
+    table is written as a new version without them, and the row counts of both are reported."""
     snapshot = _snapshot(spark, root).checkpoint()
     ids = snapshot.filter(F.col("status") == "failed").select("session_id")
     graphs = _latest_graphs(spark, root)
@@ -89,16 +89,14 @@ def purge_sessions(spark: SparkSession, root: str) -> DataFrame:
         "task_nodes": G.task_nodes(graphs),
         "tool_invocations": _invocations(spark, root).select(INV.INVOCATION_COLUMNS),
     }
-    counts = None
+    counts = []
     for name, table in tables.items():
-        split = SS.purge_split(table, ids)
-        path = write_version(split, spark, f"purge-{name}", ["_removed"])
-        stored = spark.read.schema(split.schema).parquet(path)
-        c = stored.groupBy().agg(F.count_if(~F.col("_removed")).alias("kept_rows"),
-                                 F.count_if(F.col("_removed")).alias("removed_rows")) \
-            .select(F.lit(name).alias("table_name"), "kept_rows", "removed_rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+        seen = Observation()
+        split = SS.purge_split(table, ids).observe(seen, F.count_if(~F.col("_removed")).alias("kept"),
+                                                   F.count_if("_removed").alias("removed"))
+        write_version(split.filter(~F.col("_removed")).drop("_removed"), spark, f"purge-{name}")
+        counts.append((name, seen.get["kept"], seen.get["removed"]))
+    return spark.createDataFrame(counts, "table_name string, kept_rows bigint, removed_rows bigint")
 
 
 def upsert_task_graphs(spark: SparkSession, root: str) -> DataFrame:

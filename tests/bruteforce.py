@@ -4,13 +4,13 @@ written directly from their definitions, to test the Spark jobs against."""
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 
 RECORD_TYPES = {"tool_call", "tool_result", "final_response"}
-FENCE = "```"
 
 
 def strict_loads(text: str):
@@ -112,12 +112,11 @@ def price(tokens_in: int, tokens_out: int, model: str | None, prices: dict) -> D
     return raw.quantize(Decimal("0.00000001"), rounding=ROUND_HALF_UP)
 
 
-def unfence(content: str) -> str:
+def without_fence(content: str) -> str:
+    """The text inside a leading code fence; its end may be missing."""
     text = content.strip()
-    if text.startswith(FENCE):
-        lines = text.split("\n")
-        text = "\n".join(lines[1:-1] if lines[-1] == FENCE else lines[1:])
-    return text
+    fenced = re.fullmatch(r"```[^\n]*(?:\n(.*?))??(?:\n```)?", text, re.DOTALL)
+    return (fenced[1] or "") if fenced else text
 
 
 def fallback(role: str, text: str) -> dict:
@@ -135,7 +134,7 @@ def fallback(role: str, text: str) -> dict:
 
 
 def role_output(role: str, content: str) -> tuple[bool, bool, object]:
-    text = unfence(content)
+    text = without_fence(content)
     try:
         value = strict_loads(text)
     except ValueError:

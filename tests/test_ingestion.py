@@ -174,3 +174,12 @@ def test_hook_defaults_and_drops(spark):
     assert finished.latency_ms == 12.5 and failed.error_message == "unknown error"
     assert (done.total_tokens, done.total_cost_usd, done.failure_reason) == (0, 0.0, None)
     assert (lost.failure_reason, lost.total_tokens) == ("unknown", 7)
+
+
+def test_a_json_text_is_exactly_one_value(spark):
+    from agentlens.functions.columns import strict_json
+    good = ['{"a":1}', "[1,2]", "3", 'null', '"x"']
+    bad = ['{"a":1},"x":{}', '{"a":1} x', "1,2", "1]", '1,"end":1} x', '1,"x":2', "", "{", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    got = {r.text: r.ok for r in rows.select("text", strict_json("text").isNotNull().alias("ok")).collect()}
+    assert got == {t: True for t in good} | {t: False for t in bad}

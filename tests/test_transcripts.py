@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from agentlens.operators import roles as RO
 from agentlens.operators import transcripts as TR
@@ -228,3 +229,14 @@ def test_handoffs_and_first_pass_match_python(spark, root):
     inside = [v for (t, _), v in first.values() if as_of - pd.Timedelta(hours=24) <= t <= as_of]
     row = PT.slo_executor_first_pass(spark, root).collect()[0]
     assert (row.total_events, row.good_events) == (len(inside), sum(v == "pass" for v in inside))
+
+
+def test_published_events_pass_validation(spark):
+    from agentlens.operators import validation as V
+    root = ROOTS[0]
+    records = PT._records(spark, root)
+    priced = TR.price_calls(TR.pair_tool_calls(records), _table(spark, root, "agent_runs"), _table(spark, root, "model_prices"))
+    events = TR.event_records_of(TR.transcript_events(records, priced, _table(spark, root, "agent_runs")))
+    checked = V.validate_events(events.select(F.col("payload").alias("text"))).groupBy("event_type", "valid").count().collect()
+    assert {(r.event_type, r.valid) for r in checked} >= {("tool_call_failed", True)}
+    assert all(r.valid for r in checked), checked

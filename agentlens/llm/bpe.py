@@ -41,7 +41,7 @@ class Encoder:
         letters = byte_letters()
         vocab = stored["model"]["vocab"]
         special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        self.pieces = [b""] * (max([*vocab.values(), *special.values()]) + 1)
+        self.pieces = np.full(max([*vocab.values(), *special.values()]) + 1, b"", object)
         for piece, i in vocab.items():
             if piece not in special:
                 self.pieces[i] = bytes(letters[c] for c in piece)
@@ -62,33 +62,43 @@ class Encoder:
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
         symbols = self.single[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
+        rank = self.pair_ranks(symbols, word, np.arange(len(symbols)))
         done_symbols, done_words = [], []
         while len(symbols):
-            key = symbols[:-1] * len(self.pieces) + symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.full(len(symbols), NO_RANK)
-            rank[:-1] = np.where((self.keys[at] == key) & (word[:-1] == word[1:]), self.ranks[at], NO_RANK)
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            size = np.diff(np.r_[first, len(word)])
-            lowest = np.repeat(np.minimum.reduceat(rank, first), size)
-            over = lowest == NO_RANK
-            done_symbols.append(symbols[over])
-            done_words.append(word[over])
-            chosen = np.flatnonzero((rank == lowest) & ~over)
-            # Of overlapping pairs, as in "aaa", every second one merges, from the left.
-            run = np.cumsum(np.r_[True, np.diff(chosen) != 1][:len(chosen)]) - 1
-            place = np.arange(len(chosen)) - np.flatnonzero(np.r_[True, np.diff(run) != 0][:len(chosen)])[run]
-            chosen = chosen[place % 2 == 0]
+            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(word)]))
+            stay = lowest != NO_RANK
+            if not stay.all():
+                done_symbols.append(symbols[~stay])
+                done_words.append(word[~stay])
+                symbols, word, rank, lowest = symbols[stay], word[stay], rank[stay], lowest[stay]
+            chosen = np.flatnonzero(rank == lowest)
+            if (np.diff(chosen) == 1).any():
+                # Of overlapping pairs, as in "aaa", every second one merges, from the left.
+                start = np.r_[True, np.diff(chosen) != 1]
+                place = np.arange(len(chosen))
+                chosen = chosen[(place - np.maximum.accumulate(np.where(start, place, 0))) % 2 == 0]
             symbols[chosen] = self.merged[rank[chosen]]
-            stay = ~over
+            stay = np.ones(len(symbols), bool)
             stay[chosen + 1] = False
-            symbols, word = symbols[stay], word[stay]
+            symbols, word, rank = symbols[stay], word[stay], rank[stay]
+            # Only pairs with a merged symbol have changed.
+            merged = chosen - np.arange(len(chosen))
+            for changed in (merged, merged[merged > 0] - 1):
+                rank[changed] = self.pair_ranks(symbols, word, changed)
         symbols, word = np.concatenate([*done_symbols, symbols]), np.concatenate([*done_words, word])
         order = np.argsort(word, kind="stable")
-        ids, ends = symbols[order].astype("<u4").tobytes(), 4 * np.bincount(word, minlength=len(words)).cumsum()
+        ids, ends = symbols[order].astype("<u4").tobytes(), (4 * np.bincount(word, minlength=len(words)).cumsum()).tolist()
         return [ids[a:b] for a, b in zip([0, *ends[:-1]], ends)]
 
+    def pair_ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the pair that starts at each of the places ``at``, or NO_RANK if it never merges."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        key = symbols[at] * len(self.pieces) + symbols[after]
+        found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where((self.keys[found] == key) & (after > at) & (word[at] == word[after]), self.ranks[found], NO_RANK)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers. Special tokens written in a
         text get their own ids."""
@@ -102,14 +112,14 @@ class Encoder:
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         self.known.update(self.special)
-        new = list({w for part in parts for w in part if w not in self.known})
+        new = list(set().union(*parts).difference(self.known))
         for at in range(0, len(new), 50_000):
             self.known.update(zip(new[at:at + 50_000], self.merge([w.encode("utf-8", "replace") for w in new[at:at + 50_000]])))
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids given as little-endian unsigned 32-bit integers; special tokens are written out."""
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        return b"".join(self.pieces[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
 
 
 def encoder_path(folder: str | None = None) -> str:

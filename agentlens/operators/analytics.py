@@ -147,8 +147,8 @@ def error_breakdown(events: DataFrame) -> DataFrame:
     """Failure counts per tool and error type, with sessions affected and first/last time."""
     failed = events.filter(F.col("event_type") == "tool_call_failed").select(
         "event_id", "session_id", "emitted_at", "server_received_at", "payload")
-    once = with_payload(distinct_events(failed, ["session_id", "emitted_at", "server_received_at", "payload"]),
-                        ["tool_name", "error_type"])
+    once = distinct_events(with_payload(failed, ["tool_name", "error_type"]),
+                           ["session_id", "emitted_at", "p_tool_name", "p_error_type"])
     return once.groupBy(F.col("p_tool_name").alias("tool_name"), F.col("p_error_type").alias("error_type")).agg(
         F.count(F.lit(1)).alias("failures"),
         F.countDistinct("session_id").alias("sessions"),
@@ -216,8 +216,8 @@ def session_summaries(events: DataFrame) -> DataFrame:
     and cost of finished calls, and the outcome (type of the last terminal event in event
     order, or ``running`` without one). One aggregation with partial aggregation per session."""
     cols = ["session_id", "event_type", "sequence_number", "emitted_at", "server_received_at", "payload"]
-    once = with_payload(distinct_events(events.select("event_id", *cols), cols[:-1] + ["payload"]),
-                        ["completion_tokens", "cost_usd"])
+    once = distinct_events(with_payload(events.select("event_id", *cols), ["completion_tokens", "cost_usd"]),
+                           cols[:4] + ["p_completion_tokens", "p_cost_usd"])
     t = F.col("event_type")
     fin = t == "tool_call_finished"
     terminal = t.isin("session_completed", "session_failed")

@@ -51,14 +51,13 @@ def tool_call_metrics(events: DataFrame) -> DataFrame:
     outcome = events.filter(F.col("event_type").isin(CALL_OUTCOME_TYPES)).select(
         "event_id", "session_id", "agent_id", "agent_role", "event_type",
         "emitted_at", "server_received_at", "payload")
-    once = distinct_events(outcome, ["session_id", "agent_id", "agent_role", "event_type",
-                                     "emitted_at", "server_received_at", "payload"])
-    return metric_rows(once)
+    # The few measures are taken out first, so that payloads do not cross the shuffle.
+    return distinct_events(metric_rows(outcome, ["server_received_at"]), METRIC_COLUMNS)
 
 
 def metric_rows(outcomes: DataFrame, also: list[str] | None = None) -> DataFrame:
-    """The fact-table projection of finished and failed call events that are already one row
-    per event (row by row, so it also applies to a de-duplicated stream), with the columns ``also``."""
+    """The fact-table projection of finished and failed call events, row by row (so it applies to
+    streams and to events that are not de-duplicated yet), with the columns ``also``."""
     p = with_payload(outcomes, ["tool_name", "latency_ms", "completion_tokens", "cost_usd"])
     finished = F.col("event_type") == "tool_call_finished"
     return p.select(

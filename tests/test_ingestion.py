@@ -140,12 +140,34 @@ def test_ingest_twice_adds_nothing_and_same_id_in_two_files_is_one_row(spark):
     assert first.count() == 2
     IG.ingest_files(a.unionByName(b), store)
     assert IG.read_log(spark, f"{store}/events").count() == 2
-    quarantined = spark.read.parquet(f"{store}/quarantine")
-    assert quarantined.count() == 2 and all(r.errors for r in quarantined.collect())
+    quarantined = spark.read.parquet(f"{store}/quarantine").collect()
+    assert len(quarantined) == 1 and quarantined[0].errors
+    assert spark.read.parquet(f"{store}/reports").count() == 2
     ids = [r.event_id for r in first.collect()]
     assert "11111111-2222-4333-8444-555555555555" in ids and all(UUID.match(i) for i in ids)
 
 
+@pytest.mark.parametrize("stopped_at", ["append_metrics", "append_log"])
+def test_running_again_completes_a_stopped_ingestion(spark, monkeypatch, stopped_at):
+    call = {"event_type": "tool_call_finished", "tool_call_id": SID, "tool_name": "t", "latency_ms": 5}
+    records = _records(spark, [_with(**call), _with(), "garbage"], origin="inbox/a.ndjson")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    store = new_work_dir(spark, "test-stopped")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(IG, stopped_at, stop)
+        IG.ingest_files(records, store)
+    for _ in range(2):
+        IG.ingest_files(records, store)
+        assert IG.read_log(spark, f"{store}/events").count() == 2
+        assert [r.tool_name for r in spark.read.parquet(f"{store}/tool_call_metrics").collect()] == ["t"]
+        assert spark.read.parquet(f"{store}/quarantine").count() == 1
+        latest = spark.read.parquet(f"{store}/tool_invocations")
+        assert {r.invocation_id for r in latest.collect()} == {SID}
+
+
 def _hooks(spark, rows):
     cols = ["hook", "session_id", "agent_id", "agent_role", "tool_name", "tool_args", "tool_call_id", "tool_status",
             "latency_ms", "tool_error", "session_status", "total_tokens", "total_cost_usd", "total_latency_ms",

@@ -14,6 +14,8 @@ from agentlens.operators import replay as RP
 from agentlens.operators import sessions as SS
 from agentlens.operators import slo as S
 from agentlens.operators.events import tool_call_metrics
+from agentlens.plans import analytics
+from tests.conftest import dataset_dirs
 
 T0 = dt.datetime(2026, 10, 31, 12, tzinfo=dt.timezone.utc)
 AS_OF = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -199,3 +201,11 @@ def test_get_session_gives_no_row_for_unknown_ids_or_the_nil_session(spark):
     ids = spark.createDataFrame([("a",), ("a",), ("A",), (nil,), ("missing",)], "id string")
     got = [r.session_id for r in SS.get_session(SS.session_snapshot(changes), ids).collect()]
     assert got == ["a"]
+
+
+@pytest.mark.parametrize("report", [analytics.session_cost, analytics.tool_stats, analytics.slo_planner_latency,
+                                    analytics.error_breakdown, analytics.session_summaries])
+def test_payloads_do_not_cross_a_shuffle(spark, report):
+    plan = report(spark, dataset_dirs()[0])._jdf.queryExecution().executedPlan().toString()
+    below = [line for line in plan.splitlines() if "HashAggregate(" in line or "SortAggregate(" in line or "Exchange " in line]
+    assert below and not any("payload" in line for line in below)

@@ -1,14 +1,16 @@
-"""Removal of passages that repeat across documents, by hashing their sentences and lines.
+"""Removal of passages that repeat across documents, by hashing runs of their sentences and lines.
 
-A text is cut into units at line ends and after sentence ends, so that a passage pasted into the middle of
-a line is found too. All units of all documents are grouped by the digest of their words; the
-first unit of a group, in the order of ids and positions, stays and the others go.
+A text is cut at line ends and after sentence ends, so that a passage pasted into the middle of
+a line is found too. Each shortest run of such units that has enough words gets a digest of these words, which
+depends on nothing outside the run. All runs of all documents are grouped by digest; the
+first of a group, in the order of ids and positions, stays and the others go.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -19,48 +21,75 @@ from pyspark.sql import functions as F
 
 from agentlens.llm.tables import stored
 
-UNIT_END = re.compile(r"""[.!?]+["')\]]*\s+|\n\s*""")
+UNIT_END = re.compile(r"""[.!?]+["')\]]*\s+|\n\s*|[。！？]+[」』”’）]*\s*""")
 #: ASCII punctuation doesn't count when units are compared.
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
-
-
-def units(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and 128-bit digest of each unit of a text; units cover the text without gaps.
-
-    A unit of fewer than ``min_words`` words says little by itself, so it is hashed together with the unit
-    before it and repeats only where both do; as the first of its text it has no digest (``b""``)."""
-    start, before = 0, b""
-    for end in [*(m.end() for m in UNIT_END.finditer(text)), len(text)]:
-        if end == start:
-            continue
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese. Two count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def runs(marks: Sequence[int], total: list[int], least: int) -> Iterator[tuple[int, int]]:
+    """The shortest runs of at least ``least`` words from each mark on, and up to each mark.
+
+    ``total`` has the number of words before each place. A passage between two marks that has enough words is
+    covered by runs inside it, from its first unit to its last."""
+    end = 0
+    for start in range(len(marks)):
+        while end < len(marks) and total[marks[end]] - total[marks[start]] < least:
+            end += 1
+        if end == len(marks):
+            break
+        yield marks[start], marks[end]
+    start = 0
+    for end in range(1, len(marks)):
+        while total[marks[end]] - total[marks[start + 1]] >= least:
+            start += 1
+        if total[marks[end]] - total[marks[start]] >= least:
+            yield marks[start], marks[end]
+
+
+def passages(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and 128-bit digest of each run of units that is compared; runs overlap where units are short."""
+    places = sorted({0, len(text), *(m.end() for m in UNIT_END.finditer(text))})
+    unspaced = not text.isascii() and UNSPACED.search(text)
+    said, sizes = [], []
+    for start, end in zip(places, places[1:]):
         words = text[start:end].lower().encode("utf-8", "replace").translate(None, PUNCTUATION).split()
-        own = b" ".join(words)
-        if len(words) >= min_words:
-            yield start, end, xxhash.xxh3_128_digest(own)
+        said.append(b" ".join([*words, b""]))
+        sizes.append(len(words) + (len(UNSPACED.findall(text, start, end)) // 2 if unspaced else 0))
+    total = [0, *accumulate(sizes)]
+    for start, end in sorted({*runs(range(len(places)), total, min_words)}):
+        yield places[start], places[end], xxhash.xxh3_128_digest(said[start] if end == start + 1 else b"".join(said[start:end]))
+
+
+def merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans sorted by start, with those that overlap or touch as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in spans:
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
         else:
-            own = before + b"\n" + own if before else b""
-            yield start, end, xxhash.xxh3_128_digest(own) if own else b""
-        before = own[-200:]
-        start = end
+            out.append((start, end))
+    return out
 
 
-def without(text: str, starts: list[int], ends: list[int]) -> str:
+def without(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the given spans; a line end among what goes stays, if text is left before it."""
     kept, at = [], 0
-    for start, end in zip([*starts, len(text)], [*ends, len(text)]):
+    for start, end in [*spans, (len(text), len(text))]:
         kept.append(text[at:start])
         if "\n" in text[start:end] and kept[-1].strip() and not kept[-1].endswith("\n"):
             kept[-1] = kept[-1].rstrip() + "\n"
         at = end
-    return "".join(kept).rstrip() if len(starts) else text
+    return "".join(kept).rstrip() if spans else text
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 6) -> DataFrame:
-    """``docs`` with repeated units removed: the text without them and ``removed``, an array of
-    ``struct<start, end>`` in code points of the original text, one for each removed unit.
+    """``docs`` with repeated passages removed: the text without them and ``removed``, an array of
+    ``struct<start, end>`` in code points of the original text, one for each gap.
 
-    All columns of ``docs`` stay; a column called ``removed`` is replaced. Units inside one text
-    repeat too. Null and empty texts stay as they are, with nothing removed. Rows with a null id come first in
+    All columns of ``docs`` stay; a column called ``removed`` is replaced. Passages inside one text
+    repeat too, where they don't overlap. Null and empty texts stay as they are, with nothing removed. Rows with a null id come first in
     the order. Rows that repeat an id and its text are one document and get the same result. An empty
     table gives an empty result.
     """
@@ -73,11 +102,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 part = batch.slice(at, 1000)
                 rows, spans, digests = [], [], []
                 for row, text in enumerate(part.column(2).to_pylist()):
-                    for start, end, digest in units(text, min_words):
-                        if digest:
-                            rows.append(row)
-                            spans.append((start, end))
-                            digests.append(digest)
+                    for start, end, digest in passages(text, min_words):
+                        rows.append(row)
+                        spans.append((start, end))
+                        digests.append(digest)
                 rows = pa.array(rows, pa.int64())
                 spans = np.array(spans, np.int32).reshape(-1, 2)
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
@@ -87,21 +115,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = (docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), own.alias("own"), text_col)
              .mapInArrow(cut, f"id {id_type}, own long, start int, end int, high long, low long"))
-    found = stored(found, "units")
+    found = stored(found, "passages")
     first = (found.groupBy("high", "low")
-             .agg(F.min(F.struct("id", "own", "start")).alias("first"), F.count("*").alias("n"))
+             .agg(F.min(F.struct("id", "own", "start", "end")).alias("first"), F.count("*").alias("n"))
              .where(F.col("n") > 1).select("high", "low", "first"))
-    # A very common unit is a hot key here; the planner splits it over tasks, as each row finds its match alone.
-    again = (found.join(first, ["high", "low"]).where(~F.struct("id", "own", "start").eqNullSafe(F.col("first")))
+    # A very common passage is a hot key here; the planner splits it over tasks, as each row finds its match alone.
+    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("own") == F.col("first.own")) & (F.col("start") < F.col("first.end"))
+    again = (found.join(first, ["high", "low"]).where(~same)
              .groupBy(F.col("id").alias("_id"), F.col("own").alias("_own"))
              .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_removed")))
 
-    @F.pandas_udf("string")
-    def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else without(t, s, e) for t, s, e in zip(texts, starts, ends)])
+    @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
+    def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        gaps = [[] if t is None else merged(zip(s.tolist(), e.tolist())) for t, s, e in zip(texts, starts, ends)]
+        return pd.DataFrame({"text": [None if t is None else without(t, g) for t, g in zip(texts, gaps)],
+                             "removed": [[{"start": s, "end": e} for s, e in g] for g in gaps]})
 
     joined = docs.drop("removed").join(again, docs[id_col].eqNullSafe(F.col("_id")) & (own == F.col("_own")), "left")
     changed = F.when(F.col("_removed").isNotNull(), F.col(text_col))
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    return (joined.withColumn(text_col, F.coalesce(shortened(changed, F.col("_removed.start"), F.col("_removed.end")), text_col))
-            .withColumn("removed", F.coalesce("_removed", none)).drop("_id", "_own", "_removed"))
+    return (joined.withColumn("_short", shortened(changed, F.col("_removed.start"), F.col("_removed.end")))
+            .withColumn(text_col, F.coalesce("_short.text", text_col))
+            .withColumn("removed", F.col("_short.removed")).drop("_id", "_own", "_removed", "_short"))

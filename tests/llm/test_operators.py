@@ -77,6 +77,17 @@ def test_repeated_passages_stay_once(docs):
     assert got.count() == docs.count() and repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_short_lines_and_unspaced_scripts_repeat_too(spark):
+    menu = "".join(f"{word} {i}\n" for i, word in enumerate("home news shop cart help jobs press terms blog about team maps apps tips faq".split()))
+    chinese = "船在清晨离开了港口。码头上没有人见过船长。\n"
+    texts = [menu, prose(7, 30) + ".\n" + menu + prose(8, 30), "Short one.\n" + menu, chinese, prose(9, 20) + "\n" + chinese, "ha\n" * 20]
+    rows = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert rows[0].text == menu and rows[3].text == chinese
+    assert rows[1].text == prose(7, 30) + ".\n" + prose(8, 30)
+    assert rows[2].text == "Short one." and rows[4].text == prose(9, 20)
+    assert rows[5].text.split() == ["ha"] * 6
+
+
 def test_packing_covers_every_text(docs, spark):
     got = packing.pack(docs, copies=F.lower("text"), capacity=1000).toPandas()
     sizes = {r.doc_id: len(r.text or "") for r in docs.collect()}

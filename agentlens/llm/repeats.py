@@ -1,8 +1,9 @@
-"""Removal of passages that repeat across documents, by hashing runs of their sentences and lines.
+"""Removal of passages that repeat across documents, by hashing runs of their sentences, lines and clauses.
 
-A text is cut at line ends and after sentence ends, so that a passage pasted into the middle of
-a line is found too. Each shortest run of such units that has enough words gets a digest of these words, which
-depends on nothing outside the run. All runs of all documents are grouped by digest; the
+A text is cut at line ends and after sentences and clauses, so that a passage pasted into the middle of
+a line or sentence is found too. Each shortest run of such units that has enough words gets a digest of these
+words, which depends on nothing outside the run. Runs that start or end inside a sentence need more words, since
+phrases recur by chance. All runs of all documents are grouped by digest; the
 first of a group, in the order of ids and positions, stays and the others go.
 """
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from agentlens.llm.tables import stored
 
-UNIT_END = re.compile(r"""[.!?]+["')\]]*\s+|\n\s*|[。！？]+[」』”’）]*\s*""")
+#: Where a sentence or line ends (group 1), or a clause.
+CUT = re.compile(r"""([.!?]+["')\]]*\s+|\n\s*|[。！？]+[」』”’）]*\s*)|[,;:.!?][^\w\s]*\s+|[、，；：]""")
 #: ASCII punctuation doesn't count when units are compared.
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 #: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese. Two count as a word.
@@ -48,9 +50,18 @@ def runs(marks: Sequence[int], total: list[int], least: int) -> Iterator[tuple[i
             yield marks[start], marks[end]
 
 
-def passages(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and 128-bit digest of each run of units that is compared; runs overlap where units are short."""
-    places = sorted({0, len(text), *(m.end() for m in UNIT_END.finditer(text))})
+def passages(text: str, min_words: int, min_part_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and 128-bit digest of each run that is compared: of whole sentences and lines with ``min_words``
+    words, and of parts of them with ``min_part_words``. Runs overlap where units are short."""
+    places, whole = [0], [0]
+    for cut in CUT.finditer(text):
+        places.append(cut.end())
+        if cut[1]:
+            whole.append(len(places) - 1)
+    if places[-1] < len(text):
+        places.append(len(text))
+    if whole[-1] < len(places) - 1:
+        whole.append(len(places) - 1)
     unspaced = not text.isascii() and UNSPACED.search(text)
     said, sizes = [], []
     for start, end in zip(places, places[1:]):
@@ -58,7 +69,7 @@ def passages(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
         said.append(b" ".join([*words, b""]))
         sizes.append(len(words) + (len(UNSPACED.findall(text, start, end)) // 2 if unspaced else 0))
     total = [0, *accumulate(sizes)]
-    for start, end in sorted({*runs(range(len(places)), total, min_words)}):
+    for start, end in sorted({*runs(whole, total, min_words), *runs(range(len(places)), total, min_part_words)}):
         yield places[start], places[end], xxhash.xxh3_128_digest(said[start] if end == start + 1 else b"".join(said[start:end]))
 
 
@@ -84,7 +95,8 @@ def without(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join(kept).rstrip() if spans else text
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 6) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 6,
+                   min_part_words: int = 12) -> DataFrame:
     """``docs`` with repeated passages removed: the text without them and ``removed``, an array of
     ``struct<start, end>`` in code points of the original text, one for each gap.
 
@@ -102,7 +114,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 part = batch.slice(at, 1000)
                 rows, spans, digests = [], [], []
                 for row, text in enumerate(part.column(2).to_pylist()):
-                    for start, end, digest in passages(text, min_words):
+                    for start, end, digest in passages(text, min_words, min_part_words):
                         rows.append(row)
                         spans.append((start, end))
                         digests.append(digest)

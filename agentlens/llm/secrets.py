@@ -24,8 +24,16 @@ SENSITIVE = re.compile(r"(?ai:passw|passphrase|secret|token|credential|bearer|au
 #: Parts of words, one of which every match of ASSIGN or SENSITIVE has in lower case; looking for them first is fast.
 HINTS = ("passw", "secret", "token", "key", "passphrase", "credential", "bearer", "authoriz", "private")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: How far after a sensitive word a string is still in its context, and how much text around a string primes the dictionary.
+#: How far before or after a sensitive word a string is still in its context, and how much text around a string primes the dictionary.
 REACH, AROUND = 64, 1024
+#: What parts the lines of one long secret, also where they are quoted or escaped.
+BREAK = r"""(?:\s|\\[nrt]|["',;>#|*])"""
+ADJOINING = re.compile(BREAK + "{1,40}")
+#: A private key between its BEGIN and END lines, without header lines. Lines shorter than 16 letters belong to it only before the END line.
+KEY_BLOCK = re.compile(rf"""BEGIN\x20[A-Z0-9\x20]{{0,40}}PRIVATE\x20KEY(?:\x20BLOCK)?-----(?:{BREAK}++[A-Z][A-Za-z-]++:\x20[^\n\\]*+)*+{BREAK}*+
+    ([A-Za-z0-9+/=]{{16,}}+(?:{BREAK}++[A-Za-z0-9+/=]{{16,}}+)*+(?:(?:{BREAK}++[A-Za-z0-9+/=]++){{1,2}}(?={BREAK}*+-----END))?)""", re.X)
+#: Letters that read as words or names, such as userTokenStore or a/long-path; random letters hardly ever do.
+NAME = re.compile(r"(?:[+/_=-]|[A-Z]{3,}|[A-Z]?[a-z]{2,}|(?<![A-Za-z])[A-Za-z](?![A-Za-z]))+")
 #: Names common in code and configuration.
 IDENTIFIERS = """
 access_token account_id address admin algorithm api_key application authorization aws_access_key_id
@@ -54,8 +62,9 @@ def new_bytes(text: str, start: int, end: int) -> int:
 def find_secrets(text: str | None, novelty: float = 0.6) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret by start, then kind in the order of KINDS.
 
-    ``novelty``: the least share of new bytes in a string of kind "novel". Such a string has letters and
-    digits and overlaps no secret of another kind."""
+    ``novelty``: the least share of new bytes in a string of kind "novel". Such a string has letters that are
+    no name, is near a sensitive word or adjoins another novel string, and overlaps no secret of another kind.
+    The lines of a private key are one novel string."""
     if not text:
         return []
     found = [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
@@ -64,20 +73,23 @@ def find_secrets(text: str | None, novelty: float = 0.6) -> list[tuple[int, int,
     if not any(hint in lower for hint in HINTS):
         return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
     found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    taken, at, seen = sorted(found), 0, 0
-    for word in SENSITIVE.finditer(text):
-        for m in TOKEN.finditer(text, max(seen, word.start()), min(len(text), word.end() + REACH)):
-            whole = TOKEN.match(text, m.start())
-            if whole.end() <= seen:
-                continue
-            seen = whole.end()
-            while at < len(taken) and taken[at][1] <= whole.start():
-                at += 1
-            if any(s < whole.end() and e > whole.start() for s, e, _ in taken[at:at + 8]):
-                continue
-            if re.search(r"[0-9]", whole[0]) and re.search(r"[A-Za-z]", whole[0]) \
-                    and new_bytes(text, whole.start(), whole.end()) >= novelty * len(whole[0]):
-                found.append((whole.start(), whole.end(), "novel"))
+    found += [(*m.span(1), "novel") for m in KEY_BLOCK.finditer(text)]
+    taken, at = sorted(found), 0
+    words, near = [m.span() for m in SENSITIVE.finditer(text)], 0
+    last = -1
+    for m in TOKEN.finditer(text) if words else ():
+        start, end = m.span()
+        while near < len(words) and words[near][1] + REACH < start:
+            near += 1
+        if not (near < len(words) and words[near][0] <= end + REACH) and not (last >= 0 and ADJOINING.fullmatch(text, last, start)):
+            continue
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if any(s < end and e > start for s, e, _ in taken[at:at + 8]):
+            continue
+        if re.search(r"[A-Za-z]", m[0]) and not NAME.fullmatch(m[0]) and new_bytes(text, start, end) >= novelty * len(m[0]):
+            found.append((start, end, "novel"))
+            last = end
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 

@@ -67,8 +67,10 @@ def found_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in training sequences that mix sources and hold no two copies of a text."""
-    return packing.pack(read(spark, root, "documents"), copies=F.lower("text"))
+    """Every document's place in training sequences that mix sources and hold no two near-duplicates."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "source")
+    groups = simhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("_group"))
+    return packing.pack(docs.join(groups, F.col("doc_id").eqNullSafe(F.col("_id")), "left"), copies=F.col("_group"))
 
 
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -97,6 +97,16 @@ def test_packing_covers_every_text(docs, spark):
     assert packing.pack(docs.limit(0), copies=F.col("text")).count() == 0
 
 
+def test_near_duplicates_of_different_sources_share_no_sequence(spark, tmp_path):
+    from agentlens.llm import jobs
+
+    texts = [prose(1, 300), prose(1, 300) + " end", prose(2, 300)]
+    rows = [(i, text, f"s{i}") for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    place = {r.doc_id: r.sequence for r in jobs.packed(spark, str(tmp_path)).collect()}
+    assert len(place) == 3 and place[0] != place[1] and place[2] in (place[0], place[1])
+
+
 def test_document_fingerprints_see_the_next_document(docs):
     got = {r.doc_id: r for r in chunks.fingerprints(docs.dropDuplicates(["doc_id"])).collect()}
     texts = {r.doc_id: r.text or "" for r in docs.collect()}

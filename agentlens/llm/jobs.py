@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.llm import bpe, chunks, html_text, language, packing, quality, repeats, secrets, simhash
+from agentlens.llm import bpe, chunks, html_text, language, packing, quality, repeats, resampling, secrets, simhash
 from agentlens.llm.statistics import COUNTS, document_counts
 from agentlens.llm.tables import read, stored
 
@@ -104,3 +104,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit_discriminant(labelled, "quality")
     return docs.select("doc_id", held_out().alias("held_out"), quality.discriminant_score(model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def resampled(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts, and the weight of every document."""
+    return resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))

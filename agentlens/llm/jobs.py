@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.llm import bpe, chunks, html_text, language, packing, quality, repeats, resampling, secrets, simhash
+from agentlens.llm import bpe, chunks, embeddings, html_text, language, packing, quality, repeats, resampling, secrets, simhash
 from agentlens.llm.statistics import COUNTS, document_counts
 from agentlens.llm.tables import read, stored
 
@@ -109,3 +109,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def resampled(spark: SparkSession, root: str) -> DataFrame:
     """A quarter of the documents, drawn so that they resemble the benchmark's texts, and the weight of every document."""
     return resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that every embedding is in, and how many others it is linked to."""
+    return embeddings.near_duplicates(read(spark, root, "embeddings"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlens.functions.columns import utc_day
+from agentlens.functions.percentiles import exact_percentiles, value_counts
 from agentlens.functions.ranking import top_k, with_global_rank
 from agentlens.operators.events import distinct_events, with_payload
 
@@ -53,18 +54,20 @@ def add_cost_partials(rollup: DataFrame | None, partials: DataFrame) -> DataFram
     )
 
 
-def _latency_measures(exact: bool = True, accuracy: int = 10000) -> list:
-    lat = F.col("latency_ms")
-    if exact:
-        pct = F.percentile(lat, F.array(*[F.lit(q) for q in QUANTILES]))
-    else:
-        pct = F.percentile_approx(lat, F.array(*[F.lit(q) for q in QUANTILES]), accuracy)
+def _latency_measures() -> list:
+    pct = F.percentile("latency_ms", F.array(*[F.lit(q) for q in QUANTILES]))
     return [pct.alias("_pct"),
             F.count(F.lit(1)).alias("total_calls"),
             F.count_if(_failed()).alias("failed_calls"),
             F.avg("cost_usd").alias("avg_cost_usd")]
 
 
+def _measured(metrics: DataFrame, keys: list[str], fractions: dict[str, float]) -> DataFrame:
+    """Exact latency percentiles, calls ``n``, failed calls and cost of groups that may hold any share of all calls."""
+    sums = {"failed_calls": _failed().cast("bigint"), "cost_usd": F.col("cost_usd")}
+    return exact_percentiles(value_counts(metrics, keys, "latency_ms", sums), keys, "latency_ms", fractions, tuple(sums))
+
+
 def _expand_pct(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(*keep,
                      F.col("_pct")[0].cast("double").alias("p50"),
@@ -88,11 +91,16 @@ def session_latency(metrics: DataFrame, ids: DataFrame | None = None) -> DataFra
 def latency_percentiles(metrics: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per tool and role over all sessions and all time: p50/p95/p99, counts, average cost.
 
-    ``exact=False`` uses ``percentile_approx`` (a mergeable sketch with bounded memory per
-    group) for inputs where one group's distinct latencies would not fit in a task.
+    ``exact=False`` uses ``percentile_approx``, a mergeable sketch that needs one pass and a fixed
+    amount of memory per group.
     """
     keys = ["tool_name", "agent_role"]
-    return _expand_pct(metrics.groupBy(*keys).agg(*_latency_measures(exact, accuracy)), keys)
+    if exact:
+        groups = _measured(metrics, keys, {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+        return groups.select(*keys, "p50", "p95", "p99", F.col("n").alias("total_calls"), "failed_calls",
+                             (F.col("cost_usd") / F.col("n")).alias("avg_cost_usd"))
+    pct = F.percentile_approx("latency_ms", F.array(*[F.lit(q) for q in QUANTILES]), accuracy)
+    return _expand_pct(metrics.groupBy(*keys).agg(pct.alias("_pct"), *_latency_measures()[1:]), keys)
 
 
 def in_window(ts: str, as_of: dt.datetime, hours: int) -> F.Column:
@@ -122,25 +130,17 @@ def tool_stats(metrics: DataFrame, as_of: dt.datetime, hours: int = 24, limit: i
     p50/p95, calls, failures and error rate in percent; the ``limit`` busiest."""
     keys = ["tool_name", "agent_role"]
     recent = metrics.filter(in_window("started_at", as_of, hours))
-    g = recent.groupBy(*keys).agg(
-        F.percentile("latency_ms", F.array(F.lit(0.5), F.lit(0.95))).alias("_pct"),
-        F.count(F.lit(1)).alias("total_calls"),
-        F.count_if(_failed()).alias("failed_calls"))
-    g = g.select(*keys, F.col("_pct")[0].alias("p50"), F.col("_pct")[1].alias("p95"),
-                 "total_calls", "failed_calls",
-                 F.round(F.col("failed_calls").cast("decimal(38,6)") * 100 / F.col("total_calls"), 2)
-                 .cast("double").alias("error_rate_pct"))
+    g = _measured(recent, keys, {"p50": 0.5, "p95": 0.95}).withColumnRenamed("n", "total_calls").withColumn(
+        "error_rate_pct", F.round(F.col("failed_calls").cast("decimal(38,6)") * 100 / F.col("total_calls"), 2).cast("double"))
     ranked = top_k(g, [F.col("total_calls").desc(), F.col("tool_name").asc(), F.col("agent_role").asc()], limit)
     return ranked.select("rank", *keys, "p50", "p95", "total_calls", "failed_calls", "error_rate_pct")
 
 
 def daily_tool_trend(metrics: DataFrame) -> DataFrame:
     """Per UTC day, tool and role: calls, failures, exact p95 latency and cost."""
-    return metrics.groupBy(utc_day("started_at").alias("day"), "tool_name", "agent_role").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.count_if(_failed()).alias("failed_calls"),
-        F.percentile("latency_ms", F.lit(0.95)).cast("double").alias("p95"),
-        F.sum("cost_usd").alias("cost_usd"))
+    keys = ["day", "tool_name", "agent_role"]
+    groups = _measured(metrics.withColumn("day", utc_day("started_at")), keys, {"p95": 0.95})
+    return groups.select(*keys, F.col("n").alias("calls"), "failed_calls", "p95", "cost_usd")
 
 
 def error_breakdown(events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from agentlens.operators import analytics as A
 from agentlens.operators import regression as R
 from agentlens.operators import replay as RP
+from agentlens.operators import retries as RT
 from agentlens.operators import slo as S
 from agentlens.operators.events import tool_call_metrics as _tool_call_metrics
 from agentlens.plans import params as P
@@ -136,6 +137,16 @@ def regression_deltas(spark: SparkSession, root: str) -> DataFrame:
     return d.select("pair_id", "metric", "baseline", "target", "delta_pct", "is_regression")
 
 
+def daily_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Tools whose cost, latency, error rate or tokens a call rose on a day, compared with the week before."""
+    return R.daily_regressions(_metrics(spark, root))
+
+
+def tool_retry_chains(spark: SparkSession, root: str) -> DataFrame:
+    """How often every failed tool call was retried, and after how many retries one succeeded."""
+    return RT.retry_chains(_events(spark, root), read_table(spark, root, "call_retries"))
+
+
 def regression_report(spark: SparkSession, root: str) -> DataFrame:
     """Per requested pair: any regression, and a one-line summary."""
     return R.regression_report(R.regression_deltas(_metrics(spark, root),
@@ -499,3 +510,56 @@ SELECT h.session_id, h.event_id AS handoff_event_id, h.from_role, h.to_role, h.h
 FROM h LEFT JOIN c ON c.session_id = h.session_id AND c.agent_role = h.to_role AND c.emitted_at >= h.handoff_at
 GROUP BY h.session_id, h.event_id, h.from_role, h.to_role, h.handoff_at
 """
+
+DAILY_REGRESSIONS_SQL = "WITH " + METRIC_ROWS_SQL + """,
+calls AS (SELECT *, CAST(timezone('UTC', started_at) AS DATE) AS day FROM metrics),
+days AS (SELECT DISTINCT day, tool_name, agent_role FROM calls),
+grouped AS (
+  SELECT d.day, d.tool_name, d.agent_role, c.day = d.day AS own,
+         AVG(c.cost_usd) AS avg_cost_usd, quantile_cont(c.latency_ms, 0.95) AS p95_latency_ms,
+         100.0 * COUNT(*) FILTER (WHERE c.status = 'failed') / COUNT(*) AS error_rate, AVG(c.completion_tokens) AS avg_tokens
+  FROM days d JOIN calls c ON c.tool_name IS NOT DISTINCT FROM d.tool_name AND c.agent_role = d.agent_role
+   AND c.day BETWEEN d.day - 7 AND d.day
+  GROUP BY ALL
+), long AS (
+  UNPIVOT (SELECT * REPLACE (COALESCE(p95_latency_ms, 'NaN'::DOUBLE) AS p95_latency_ms) FROM grouped)
+  ON avg_cost_usd, p95_latency_ms, error_rate, avg_tokens INTO NAME metric VALUE v
+), pairs AS (
+  SELECT day, tool_name, agent_role, metric, COALESCE(MAX(v) FILTER (WHERE NOT own), 0.0) AS baseline,
+         MAX(v) FILTER (WHERE own) AS current
+  FROM long GROUP BY ALL
+), deltas AS (
+  SELECT *, CASE WHEN baseline = 0 THEN 0.0 ELSE (current - baseline) / baseline * 100 END AS delta FROM pairs
+)
+SELECT day, tool_name, agent_role, metric, baseline, current, ROUND(delta, 2) AS delta_pct, delta > 20 AS is_regression FROM deltas
+"""
+
+TOOL_RETRY_CHAINS_SQL = """
+WITH RECURSIVE events AS (
+  SELECT session_id, json_extract_string(payload, '$.tool_name') AS tool_name,
+         json_extract_string(payload, '$.tool_call_id') AS tool_call_id,
+         event_type, sequence_number, emitted_at, event_id
+  FROM agent_events WHERE event_type IN ('tool_call_started', 'tool_call_finished', 'tool_call_failed')
+), calls AS (
+  SELECT session_id, tool_name, tool_call_id,
+         arg_max(event_type, (sequence_number, emitted_at, event_id)) FILTER (WHERE event_type <> 'tool_call_started') AS outcome
+  FROM events GROUP BY ALL
+), links AS (
+  SELECT DISTINCT c.session_id, c.tool_name, c.tool_call_id AS retry, p.tool_call_id AS retried, c.outcome
+  FROM call_retries r JOIN calls c ON c.tool_call_id = r.tool_call_id
+  JOIN calls p ON p.tool_call_id = r.retry_of AND p.session_id = c.session_id AND p.tool_name = c.tool_name
+  WHERE r.tool_call_id <> r.retry_of
+), reached AS (
+  SELECT session_id, tool_name, retried AS origin, retry, outcome, 1 AS steps FROM links
+  UNION
+  SELECT l.session_id, l.tool_name, r.origin, l.retry, l.outcome, r.steps + 1
+  FROM reached r JOIN links l ON l.session_id = r.session_id AND l.tool_name = r.tool_name AND l.retried = r.retry
+  WHERE l.retry <> r.origin AND r.steps < 100
+)
+SELECT c.session_id, c.tool_name, c.tool_call_id, COUNT(DISTINCT r.retry) AS retries,
+       CAST(MIN(r.steps) FILTER (WHERE r.outcome = 'tool_call_finished') AS BIGINT) AS retries_to_success,
+       COUNT(*) FILTER (WHERE r.outcome = 'tool_call_finished') > 0 AS recovered
+FROM calls c LEFT JOIN reached r ON r.session_id = c.session_id AND r.tool_name = c.tool_name AND r.origin = c.tool_call_id
+WHERE c.outcome = 'tool_call_failed'
+GROUP BY ALL
+"""

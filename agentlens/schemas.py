@@ -67,6 +67,11 @@ TABLE_SCHEMAS: dict[str, str] = {
         "pair_id bigint, baseline_session_id string, target_session_id string, "
         "threshold_pct double, requested_at timestamp"
     ),
+    "call_retries": "tool_call_id string, retry_of string, reported_at timestamp",
+    "task_attempts": (
+        "graph_id string, task_id string, agent_role string, started_at timestamp, "
+        "ended_at timestamp, status string"
+    ),
     "model_prices": (
         "model string, input_usd_per_mtok decimal(9,3), output_usd_per_mtok decimal(9,3)"
     ),

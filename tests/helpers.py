@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["agent_events", "event_records", "message_log", "agent_runs", "transcript_lines", "hook_records",
-          "session_changes", "task_graph_writes", "session_pairs", "model_prices"]
+          "session_changes", "task_graph_writes", "session_pairs", "model_prices", "call_retries", "task_attempts"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -55,6 +55,8 @@ CASES = [
     (AN.session_role_costs, AN.SESSION_ROLE_COSTS_SQL),
     (AN.session_summaries, AN.SESSION_SUMMARIES_SQL),
     (AN.handoff_latency, AN.HANDOFF_LATENCY_SQL),
+    (AN.daily_regressions, AN.DAILY_REGRESSIONS_SQL),
+    (AN.tool_retry_chains, AN.TOOL_RETRY_CHAINS_SQL),
 ]
 
 

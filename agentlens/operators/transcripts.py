@@ -127,6 +127,27 @@ def price_calls(pairs: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFra
         F.coalesce("_out", F.lit(DEFAULT_OUTPUT_USD_PER_MTOK).cast("decimal(9,3)")))).drop("_in", "_out")
 
 
+def repeated_calls(records: DataFrame, priced: DataFrame, runs: DataFrame) -> DataFrame:
+    """Calls that a run made more than once with the same arguments, a row for each such group, with the time and cost of all but the first.
+
+    Parsed arguments are written back as JSON with their keys in order and no spaces, so equal values have equal texts.
+    Sums are of decimals: those of the first call are taken off the whole group's, which needs no look at a group's calls by line."""
+    spent = priced.select("run_id", F.col("call_line").alias("line_no"), F.col("latency_ms").cast("decimal(28,9)").alias("latency"), "cost_usd", "failed")
+    calls = records.where(F.col("type") == "tool_call").select("run_id", "line_no", F.col("name").alias("tool_name"), "args")
+
+    def repeats(cost: str) -> F.Column:
+        first = F.min_by(F.coalesce(cost, F.lit(0)), "line_no")
+        return F.coalesce(F.sum(cost), F.lit(0)) - first
+
+    groups = calls.join(spent, ["run_id", "line_no"], "left").groupBy("run_id", "tool_name", "args").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"), F.count("*").alias("calls"),
+        F.count_if("failed").alias("failed_calls"), repeats("latency").cast("double").alias("repeat_latency_ms"),
+        repeats("cost_usd").cast("decimal(38,8)").alias("repeat_cost_usd")).where(F.col("calls") > 1)
+    return groups.join(runs.select("run_id", "session_id", "agent_role"), "run_id", "left").select(
+        "run_id", "first_line", "last_line", "session_id", "agent_role", "tool_name", "args", "calls", "failed_calls",
+        "repeat_latency_ms", "repeat_cost_usd")
+
+
 def tool_spans(priced: DataFrame) -> DataFrame:
     """A span per paired call with its true start, end, latency and cost (failed calls too)."""
     return priced.select(

@@ -131,6 +131,16 @@ def transitive_dependents(spark: SparkSession, root: str) -> DataFrame:
     return G.transitive_dependents(_nodes(spark, root))
 
 
+def blocked_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Pending tasks of all graphs that can never run, and what blocks them."""
+    return G.blocked_tasks(_nodes(spark, root))
+
+
+def session_critical_path(spark: SparkSession, root: str) -> DataFrame:
+    """The chain of tasks that determined how long each finished graph took."""
+    return G.critical_paths(_nodes(spark, root), read_table(spark, root, "task_attempts"))
+
+
 def dependency_inputs(spark: SparkSession, root: str) -> DataFrame:
     return G.dependency_inputs(_nodes(spark, root))
 

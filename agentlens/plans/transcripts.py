@@ -63,6 +63,11 @@ def run_summaries(spark: SparkSession, root: str) -> DataFrame:
                                           "final_content", "total_tokens", "tool_calls")
 
 
+def repeated_tool_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that made the same call again, and what the repeats took."""
+    return TR.repeated_calls(_records(spark, root), _priced(spark, root), _runs(spark, root))
+
+
 def model_cost_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily spend, tokens and failures per model."""
     return TR.model_cost_by_day(_priced(spark, root))

@@ -7,12 +7,14 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from agentlens.operators import invocations as INV
 from agentlens.operators import validation as V
 from agentlens.plans import ingest as IG
 from agentlens.session import new_work_dir
 from agentlens.sources import hooks as H
-from agentlens.sources.records import read_event_records
+from agentlens.sources.records import read_event_files, read_event_records
 from agentlens.sources.tables import read_table
 from tests import bruteforce as BF
 from tests.conftest import dataset_dirs
@@ -164,7 +166,7 @@ def test_running_again_completes_a_stopped_ingestion(spark, monkeypatch, stopped
         assert IG.read_log(spark, f"{store}/events").count() == 2
         assert [r.tool_name for r in spark.read.parquet(f"{store}/tool_call_metrics").collect()] == ["t"]
         assert spark.read.parquet(f"{store}/quarantine").count() == 1
-        latest = spark.read.parquet(f"{store}/tool_invocations")
+        latest = IG.stored_invocations(spark, store)
         assert {r.invocation_id for r in latest.collect()} == {SID}
 
 
@@ -205,3 +207,67 @@ def test_a_json_text_is_exactly_one_value(spark):
     rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
     got = {r.text: r.ok for r in rows.select("text", strict_json("text").isNotNull().alias("ok")).collect()}
     assert got == {t: True for t in good} | {t: False for t in bad}
+
+
+def test_every_hook_report_is_stored_or_quarantined_once(spark):
+    rows = [{"hook": "tool_call_after", "latency_ms": "3"}] * 3 + [
+        {"hook": "tool_call_before", "tool_args": '{"a": [1]}', "session_id": SID.upper(), "tool_name": "t"},
+        {"hook": "tool_call_after", "tool_status": "error", "tool_call_id": SID},
+        {"hook": "tool_call_after", "tool_call_id": "short"}, {"hook": "session_end", "session_id": "none"},
+        {"hook": "session_end", "session_status": "lost"}, {"hook": "tool_call_before", "tool_args": "{"}, {"hook": "other"}, {"hook": "other"}]
+    store = new_work_dir(spark, "test-hooks")
+    for _ in range(2):
+        IG.ingest_hooks(_hooks(spark, rows), store)
+        events = IG.read_log(spark, f"{store}/events").collect()
+        rejects = spark.read.parquet(f"{store}/hook_quarantine").collect()
+        assert len(events) == 6 and len(rejects) == 5 and all(r.errors for r in rejects)
+        assert len({r.event_id for r in [*events, *rejects]}) == len(rows)
+    payloads = [json.loads(r.payload) for r in events]
+    assert sorted(p["event_type"] for p in payloads) == ["session_failed", *["tool_call_failed"], *["tool_call_finished"] * 3, "tool_call_started"]
+    calls = [p["tool_call_id"] for p in payloads if "tool_call_id" in p]
+    assert len(set(calls)) == 5 and all(UUID.match(c) for c in calls) and SID in calls
+    started = next(r for r in events if r.event_type == "tool_call_started")
+    assert started.session_id == SID and json.loads(started.payload)["tool_args"] == {"a": [1]} and started.month == "202609"
+    assert next(p for p in payloads if p["event_type"] == "tool_call_failed")["error_type"] == "tool_error"
+    assert IG.stored_invocations(spark, store).count() == 4
+    assert spark.read.parquet(f"{store}/tool_call_metrics").count() == 4
+
+
+def test_a_report_sent_very_often_keeps_its_copies(spark, monkeypatch):
+    monkeypatch.setattr(H, "_COPIES", 7)
+    numbered = H.numbered_reports(_hooks(spark, [{"hook": "session_end"}] * 50 + [{"hook": "other"}]))
+    assert numbered.count() == numbered.select("report_id").distinct().count() == 51
+
+
+@pytest.mark.parametrize("piece", ["128m", "40"])
+def test_files_read_in_pieces_keep_their_lines(spark, tmp_path, piece):
+    files = {"a b/c+d%.ndjson": ['{"x": 1}', "", ' [1, {"b": 2, "a": 3}] ', "[", " é\t", "[]", '{"x": 1}'],
+             "long.txt": [f'{{"n": {i}}}' for i in range(60)], "deep/er/one.ndjson": ["last line without end"], "empty": []}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines) + "\n" * (len(lines) > 1), encoding="utf-8")
+    before = {c: spark.conf.get(f"spark.sql.files.{c}") for c in ("maxPartitionBytes", "openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        rows = read_event_files(spark, str(tmp_path)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(f"spark.sql.files.{name}", value)
+    expected = {(name, i, 0, line) for name, lines in files.items() for i, line in enumerate(lines) if not line.strip().endswith("]")}
+    assert {tuple(r) for r in rows} == expected | {("a b/c+d%.ndjson", 2, 0, "1"), ("a b/c+d%.ndjson", 2, 1, '{"a":3,"b":2}')}
+    assert len(rows) == len(expected) + 2
+
+
+def test_invocations_from_changes_equal_one_upsert_before_and_after_compaction(spark, sf0001):
+    events = read_table(spark, sf0001, "agent_events")
+    parts = [events.where(F.crc32("session_id") % 4 == i) for i in range(3)] + [events.where(F.crc32("event_id") % 2 == 0), events]
+    store = new_work_dir(spark, "test-invocations")
+    want = sorted(map(str, INV.upsert_invocations(None, events).select(INV.INVOCATION_COLUMNS).collect()))
+    for i, part in enumerate(parts):
+        IG.add_invocation_changes(part, store, i)
+        if i == 2:
+            IG.compact_invocations(spark, store)
+    for _ in range(2):
+        assert sorted(map(str, IG.stored_invocations(spark, store).select(INV.INVOCATION_COLUMNS).collect())) == want
+        IG.compact_invocations(spark, store)

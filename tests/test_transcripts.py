@@ -240,3 +240,32 @@ def test_published_events_pass_validation(spark):
     checked = V.validate_events(events.select(F.col("payload").alias("text"))).groupBy("event_type", "valid").count().collect()
     assert {(r.event_type, r.valid) for r in checked} >= {("tool_call_failed", True)}
     assert all(r.valid for r in checked), checked
+
+
+@pytest.mark.parametrize("root", dataset_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
+def test_repeated_calls_equal_a_plain_version(spark, root):
+    records = [r.asDict() for r in PT.parse_transcripts(spark, root).where("type = 'tool_call'").collect()]
+    spent = {(r.run_id, r.call_line): r for r in PT._priced(spark, root).collect()}
+    groups: dict = {}
+    for r in sorted(records, key=lambda r: r["line_no"]):
+        groups.setdefault((r["run_id"], r["name"], json.dumps(json.loads(r["args"]), sort_keys=True)), []).append(r["line_no"])
+    expected = {}
+    for (run, name, args), lines in groups.items():
+        if len(lines) > 1:
+            again = [spent[run, n] for n in lines[1:] if (run, n) in spent]
+            failed = sum(spent[run, n].failed for n in lines if (run, n) in spent)
+            expected[run, lines[0]] = (lines[-1], name, len(lines), failed, round(sum(p.latency_ms for p in again), 6), float(sum(p.cost_usd for p in again)))
+    got = {(r.run_id, r.first_line): (r.last_line, r.tool_name, r.calls, r.failed_calls, round(r.repeat_latency_ms, 6), float(r.repeat_cost_usd))
+           for r in PT.repeated_tool_calls(spark, root).collect()}
+    assert got == expected
+
+
+def test_equal_arguments_may_differ_in_spacing_and_key_order(spark):
+    args = ['{"a": 1, "b": [1, 2]}', '{"b":[1,2],"a":1}', '{"a": 1, "b": [2, 1]}', '{"A": 1, "b": [1, 2]}']
+    lines = [("r", i, None, f'{{"type": "tool_call", "id": "{i}", "name": "t", "args": {a}}}') for i, a in enumerate(args)]
+    records = TR.parse_transcripts(spark.createDataFrame(lines, "run_id string, line_no bigint, ts timestamp, line string"))
+    runs = spark.createDataFrame([("r", "s", "executor", "m")], "run_id string, session_id string, agent_role string, model string")
+    priced = TR.price_calls(TR.pair_tool_calls(records), runs, spark.createDataFrame(
+        [], "model string, input_usd_per_mtok decimal(9,3), output_usd_per_mtok decimal(9,3)"))
+    got = TR.repeated_calls(records, priced, runs).collect()
+    assert [(r.first_line, r.last_line, r.calls, r.repeat_latency_ms, r.repeat_cost_usd) for r in got] == [(0, 1, 2, 0.0, 0)]

@@ -11,17 +11,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agentlens.llm.tables import stored
-
 #: Where a sentence or line ends (group 1), or a clause.
 CUT = re.compile(r"""([.!?]+["')\]]*\s+|\n\s*|[。！？]+[」』”’）]*\s*)|[,;:.!?][^\w\s]*\s+|[、，；：]""")
 #: ASCII punctuation doesn't count when units are compared.
@@ -52,25 +51,35 @@ def runs(marks: Sequence[int], total: list[int], least: int) -> Iterator[tuple[i
 
 def passages(text: str, min_words: int, min_part_words: int) -> Iterator[tuple[int, int, bytes]]:
     """Start, end and 128-bit digest of each run that is compared: of whole sentences and lines with ``min_words``
-    words, and of parts of them with ``min_part_words``. Runs overlap where units are short."""
-    places, whole = [0], [0]
-    for cut in CUT.finditer(text):
-        places.append(cut.end())
-        if cut[1]:
-            whole.append(len(places) - 1)
-    if places[-1] < len(text):
-        places.append(len(text))
-    if whole[-1] < len(places) - 1:
-        whole.append(len(places) - 1)
+    words, and of parts of them with ``min_part_words``. Runs overlap where units are short. Units without a word, such
+    as rows of dots, belong to the one before, so the work grows with the length of the text alone."""
     unspaced = not text.isascii() and UNSPACED.search(text)
-    said, sizes = [], []
-    for start, end in zip(places, places[1:]):
-        words = text[start:end].lower().encode("utf-8", "replace").translate(None, PUNCTUATION).split()
-        said.append(b" ".join([*words, b""]))
-        sizes.append(len(words) + (len(UNSPACED.findall(text, start, end)) // 2 if unspaced else 0))
-    total = [0, *accumulate(sizes)]
-    for start, end in sorted({*runs(whole, total, min_words), *runs(range(len(places)), total, min_part_words)}):
-        yield places[start], places[end], xxhash.xxh3_128_digest(said[start] if end == start + 1 else b"".join(said[start:end]))
+    starts, ends, said, total, whole = [], [], [], [0], []
+    at, new = 0, True
+    for cut in chain(CUT.finditer(text), (None,)):
+        end = cut.end() if cut else len(text)
+        words = text[at:end].lower().encode("utf-8", "replace").translate(None, PUNCTUATION).split()
+        if words:
+            if new:
+                whole.append(len(starts))
+            starts.append(at if starts else 0)
+            ends.append(end)
+            said.append(b" ".join([*words, b""]))
+            total.append(total[-1] + len(words) + (len(UNSPACED.findall(text, at, end)) // 2 if unspaced else 0))
+        elif ends:
+            ends[-1] = end
+        new = bool(cut and cut[1]) or (new and not words)
+        at = end
+    whole.append(len(starts))
+    for first, last in sorted({*runs(whole, total, min_words), *runs(range(len(total)), total, min_part_words)}):
+        yield starts[first], ends[last - 1], xxhash.xxh3_128_digest(said[first] if last == first + 1 else b"".join(said[first:last]))
+
+
+def repeated(same: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of the sorted runs come after another with equal words. ``same`` is false where other words begin. Runs that overlap
+    the first one of their kind in its own text are no repeats."""
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+    return same & ((doc != doc[first]) | (start >= end[first]))
 
 
 def merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -106,36 +115,56 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table gives an empty result.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    own = F.xxhash64(text_col)
+    own = F.xxhash64(id_col, text_col)
+    columns = ["key", "low", "id", "own", "start", "end", "known"]
+    types = f"key long, low long, id {id_type}, own long, start int, end int, known boolean"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                rows, spans, digests = [], [], []
-                for row, text in enumerate(part.column(2).to_pylist()):
-                    for start, end, digest in passages(text, min_words, min_part_words):
-                        rows.append(row)
-                        spans.append((start, end))
-                        digests.append(digest)
-                rows = pa.array(rows, pa.int64())
-                spans = np.array(spans, np.int32).reshape(-1, 2)
-                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(rows), part.column(1).take(rows), *(pa.array(x[:, i].copy()) for x in (spans, halves) for i in (0, 1))],
-                    ["id", "own", "start", "end", "high", "low"])
-
-    found = (docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), own.alias("own"), text_col)
-             .mapInArrow(cut, f"id {id_type}, own long, start int, end int, high long, low long"))
-    found = stored(found, "passages")
-    first = (found.groupBy("high", "low")
-             .agg(F.min(F.struct("id", "own", "start", "end")).alias("first"), F.count("*").alias("n"))
-             .where(F.col("n") > 1).select("high", "low", "first"))
-    # A very common passage is a hot key here; the planner splits it over tasks, as each row finds its match alone.
-    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("own") == F.col("first.own")) & (F.col("start") < F.col("first.end"))
-    again = (found.join(first, ["high", "low"]).where(~same)
-             .groupBy(F.col("id").alias("_id"), F.col("own").alias("_own"))
-             .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_removed")))
+            rows, spans, digests = [], [], []
+            for row, text in enumerate(batch.column(2).to_pylist()):
+                for start, end, digest in passages(text, min_words, min_part_words):
+                    rows.append(row)
+                    spans.append((start, end))
+                    digests.append(digest)
+            if not rows:
+                continue
+            # Documents as numbers in the order of their ids, those without one first.
+            place = np.empty(batch.num_rows, np.int64)
+            place[pc.sort_indices(pa.table([batch.column(0), batch.column(1)], ["id", "own"]), [("id", "ascending"), ("own", "ascending")],
+                                  null_placement="at_start").to_numpy()] = np.arange(batch.num_rows)
+            row, (start, end) = np.array(rows), np.array(spans, np.int32).T
+            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+            order = np.lexsort((start, place[row], low, high))
+            row, start, end, high, low = (x[order] for x in (row, start, end, high, low))
+            # What repeats within the batch is known to, and goes where its text's hash sends it: a passage that very many documents
+            # share meets itself only once for each batch.
+            doc = batch.column(1).to_numpy()[row]
+            known = repeated(np.r_[False, (high[1:] == high[:-1]) & (low[1:] == low[:-1])], doc, start, end)
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(known, doc, high)), pa.array(low), batch.column(0).take(pa.array(row)),
+                                              *map(pa.array, (doc, start, end, known))], columns)
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The first run of its kind goes on to the next batch, in front of that batch's rows.
+            rows = pa.Table.from_batches([*([first] if first else []), batch]).combine_chunks().to_batches()[0]
+            key, low, own, start, end, known = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("key", "low", "own", "start", "end", "known"))
+            same = np.r_[False, (key[1:] == key[:-1]) & (low[1:] == low[:-1]) & ~known[1:] & ~known[:-1]]
+            begin = np.flatnonzero(~same)[-1]
+            again = known | repeated(same, own, start, end)
+            if first:
+                again[0] = False
+            first = rows.slice(begin, 1)
+            if known[begin]:
+                first = None
+            yield rows.filter(pa.array(again)).select(["id", "own", "start", "end"])
+
+    found = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), own.alias("own"), text_col).mapInArrow(cut, types)
+    again = (found.repartition("key").sortWithinPartitions("known", "key", "low", "id", "own", "start").mapInArrow(later, f"id {id_type}, own long, start int, end int")
+             .groupBy("id", "own").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -143,8 +172,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pd.DataFrame({"text": [None if t is None else without(t, g) for t, g in zip(texts, gaps)],
                              "removed": [[{"start": s, "end": e} for s, e in g] for g in gaps]})
 
-    joined = docs.drop("removed").join(again, docs[id_col].eqNullSafe(F.col("_id")) & (own == F.col("_own")), "left")
-    changed = F.when(F.col("_removed").isNotNull(), F.col(text_col))
-    return (joined.withColumn("_short", shortened(changed, F.col("_removed.start"), F.col("_removed.end")))
-            .withColumn(text_col, F.coalesce("_short.text", text_col))
-            .withColumn("removed", F.col("_short.removed")).drop("_id", "_own", "_removed", "_short"))
+    # The columns of a document travel as one, whatever their names are.
+    whole = docs.drop("removed").select(F.struct("*").alias("doc"), own.alias("hash"))
+    joined = whole.join(again, F.col("doc")[id_col].eqNullSafe(F.col("id")) & (F.col("hash") == F.col("own")), "left")
+    text = F.col("doc")[text_col]
+    short = shortened(F.when(F.col("spans").isNotNull(), text), F.col("spans.start"), F.col("spans.end"))
+    return joined.select("doc", short.alias("short")).select(
+        *(F.coalesce("short.text", text).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed"),
+        F.col("short.removed").alias("removed"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
 
 import pandas as pd
 import pytest
@@ -88,6 +90,60 @@ def test_short_lines_and_unspaced_scripts_repeat_too(spark):
     assert rows[5].text.split() == ["ha"] * 6
 
 
+def test_removed_passages_equal_a_plain_version(spark):
+    """Every stretch between two marks is looked at, and compared with all before it by its words."""
+    pick = random.Random(11)
+    phrases = [" ".join(pick.choice("boat sea pier fog tide gull oar net".split()) for _ in range(pick.randint(0, 7))) for _ in range(25)]
+    texts = ["".join(pick.choice(phrases) + pick.choice([". ", ".\n", ", ", "\n", "! ", " ... ", "; "]) for _ in range(pick.randint(1, 14))) for _ in range(60)]
+
+    def units(text):
+        found, at = [], 0
+        for end, whole in [*((m.end(), bool(m[1])) for m in repeats.CUT.finditer(text)), (len(text), True)]:
+            words = [w for w in (re.sub(r"[^\w\s]", "", w) for w in text[at:end].lower().split()) if w]
+            if words or not found:
+                found.append([at, end, words, whole])
+            else:
+                found[-1][1], found[-1][3] = end, found[-1][3] or whole
+            at = end
+        if len(found) > 1 and not found[0][2]:
+            found[1][0] = 0
+            del found[0]
+        return [tuple(u) for u in found if u[2]]
+
+    seen, expected = {}, []
+    for doc, text in enumerate(texts):
+        parts, gone = units(text), set()
+        stretches = []
+        for least, starts, ends in [(6, [i for i in range(len(parts)) if not i or parts[i - 1][3]], [i for i in range(len(parts)) if parts[i][3]]),
+                                    (12, range(len(parts)), range(len(parts)))]:
+            enough = [(i, j) for i in starts for j in ends if i <= j and sum(len(p[2]) for p in parts[i:j + 1]) >= least]
+            shortest = {(i, min(j for a, j in enough if a == i)) for i, _ in enough} | {(max(i for i, b in enough if b == j), j) for _, j in enough}
+            stretches += shortest
+        for i, j in sorted(set(stretches)):
+            words = tuple(w for p in parts[i:j + 1] for w in p[2])
+            first = seen.setdefault(words, (doc, parts[j][1]))
+            if first[0] != doc or parts[i][0] >= first[1]:
+                gone |= set(range(parts[i][0], parts[j][1]))
+        expected.append(gone)
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(5)
+    got = {r.doc_id: {i for gap in r.removed for i in range(gap.start, gap.end)} for r in repeats.remove_repeats(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+
+
+def test_very_many_separators_take_little_time():
+    for text in (". " * 100_000 + PASSAGE, "\n" * 200_000 + PASSAGE, (PASSAGE + " . . . . ") * 3000):
+        begun = time.perf_counter()
+        assert list(repeats.passages(text, 6, 12))
+        assert time.perf_counter() - begun < 1
+
+
+def test_columns_of_any_name_pass_through(spark):
+    frame = spark.createDataFrame([(1, PASSAGE, 5), (2, PASSAGE, 6)], "doc_id long, text string, _id int").withColumns(
+        {c: F.lit(3) for c in ("_own", "_found", "own", "start", "spans", "doc", "hash", "known")})
+    got = repeats.remove_repeats(frame)
+    assert got.columns == [*frame.columns, "removed"] and sorted((r.doc_id, r.text, r._id, r.spans) for r in got.collect()) == [(1, PASSAGE, 5, 3), (2, "", 6, 3)]
+
+
 def test_packing_covers_every_text(docs, spark):
     got = packing.pack(docs, copies=F.lower("text"), capacity=1000).toPandas()
     sizes = {r.doc_id: len(r.text or "") for r in docs.collect()}

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Where a sentence or line ends (group 1), or a clause.
 CUT = re.compile(r"""([.!?]+["')\]]*\s+|\n\s*|[。！？]+[」』”’）]*\s*)|[,;:.!?][^\w\s]*\s+|[、，；：]""")
+#: The part of a 128-bit digest that is kept. At 96 bits, ten trillion runs have no two by chance with a probability over 0.999.
+DIGEST = np.dtype([("high", np.int64), ("low", np.int32), ("rest", np.int32)])
 #: ASCII punctuation doesn't count when units are compared.
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 #: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese. Two count as a word.
@@ -50,7 +52,7 @@ def runs(marks: Sequence[int], total: list[int], least: int) -> Iterator[tuple[i
 
 
 def passages(text: str, min_words: int, min_part_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and 128-bit digest of each run that is compared: of whole sentences and lines with ``min_words``
+    """Start, end and digest of each run that is compared: of whole sentences and lines with ``min_words``
     words, and of parts of them with ``min_part_words``. Runs overlap where units are short. Units without a word, such
     as rows of dots, belong to the one before, so the work grows with the length of the text alone."""
     unspaced = not text.isascii() and UNSPACED.search(text)
@@ -115,9 +117,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table gives an empty result.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    own = F.xxhash64(id_col, text_col)
+    # What tells rows with one id apart.
+    own = F.hash(text_col)
     columns = ["key", "low", "id", "own", "start", "end", "known"]
-    types = f"key long, low long, id {id_type}, own long, start int, end int, known boolean"
+    types = f"key long, low int, id {id_type}, own int, start int, end int, known boolean"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,14 +136,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             place = np.empty(batch.num_rows, np.int64)
             place[pc.sort_indices(pa.table([batch.column(0), batch.column(1)], ["id", "own"]), [("id", "ascending"), ("own", "ascending")],
                                   null_placement="at_start").to_numpy()] = np.arange(batch.num_rows)
+            # Repeated rows are one document.
+            identity = np.array(batch.column(0).dictionary_encode().indices.fill_null(-1)) + (batch.column(1).to_numpy().astype(np.int64) << 32)
             row, (start, end) = np.array(rows), np.array(spans, np.int32).T
-            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+            digest = np.frombuffer(b"".join(digests), DIGEST)
+            high, low = digest["high"], digest["low"]
             order = np.lexsort((start, place[row], low, high))
             row, start, end, high, low = (x[order] for x in (row, start, end, high, low))
             # What repeats within the batch is known to, and goes where its text's hash sends it: a passage that very many documents
             # share meets itself only once for each batch.
             doc = batch.column(1).to_numpy()[row]
-            known = repeated(np.r_[False, (high[1:] == high[:-1]) & (low[1:] == low[:-1])], doc, start, end)
+            known = repeated(np.r_[False, (high[1:] == high[:-1]) & (low[1:] == low[:-1])], identity[row], start, end)
             yield pa.RecordBatch.from_arrays([pa.array(np.where(known, doc, high)), pa.array(low), batch.column(0).take(pa.array(row)),
                                               *map(pa.array, (doc, start, end, known))], columns)
 
@@ -152,6 +158,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             # The first run of its kind goes on to the next batch, in front of that batch's rows.
             rows = pa.Table.from_batches([*([first] if first else []), batch]).combine_chunks().to_batches()[0]
             key, low, own, start, end, known = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("key", "low", "own", "start", "end", "known"))
+            own = np.array(rows.column("id").dictionary_encode().indices.fill_null(-1)) + (own.astype(np.int64) << 32)
             same = np.r_[False, (key[1:] == key[:-1]) & (low[1:] == low[:-1]) & ~known[1:] & ~known[:-1]]
             begin = np.flatnonzero(~same)[-1]
             again = known | repeated(same, own, start, end)
@@ -160,23 +167,29 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             first = rows.slice(begin, 1)
             if known[begin]:
                 first = None
-            yield rows.filter(pa.array(again)).select(["id", "own", "start", "end"])
+            spans = pa.array(start.astype(np.int64) << 32 | end)
+            yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("own"), spans], ["id", "own", "span"]).filter(pa.array(again))
 
     found = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), own.alias("own"), text_col).mapInArrow(cut, types)
-    again = (found.repartition("key").sortWithinPartitions("known", "key", "low", "id", "own", "start").mapInArrow(later, f"id {id_type}, own long, start int, end int")
-             .groupBy("id", "own").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    # A span is one integer: its start in the upper half, its end in the lower.
+    @F.pandas_udf("array<long>")
+    def joined(spans: pd.Series) -> pd.Series:
+        return spans.map(lambda some: [s << 32 | e for s, e in merged(sorted((x >> 32, x & 0xFFFFFFFF) for x in some.tolist()))])
+
+    again = (found.repartition("key").sortWithinPartitions("known", "key", "low", "id", "own", "start").mapInArrow(later, f"id {id_type}, own int, span long")
+             .groupBy("id", "own").agg(F.collect_set("span").alias("spans")).withColumn("spans", joined("spans")))
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
-    def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        gaps = [[] if t is None else merged(zip(s.tolist(), e.tolist())) for t, s, e in zip(texts, starts, ends)]
+    def shortened(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        gaps = [[] if t is None else [(x >> 32, x & 0xFFFFFFFF) for x in some.tolist()] for t, some in zip(texts, spans)]
         return pd.DataFrame({"text": [None if t is None else without(t, g) for t, g in zip(texts, gaps)],
                              "removed": [[{"start": s, "end": e} for s, e in g] for g in gaps]})
 
     # The columns of a document travel as one, whatever their names are.
     whole = docs.drop("removed").select(F.struct("*").alias("doc"), own.alias("hash"))
-    joined = whole.join(again, F.col("doc")[id_col].eqNullSafe(F.col("id")) & (F.col("hash") == F.col("own")), "left")
+    both = whole.join(again, F.col("doc")[id_col].eqNullSafe(F.col("id")) & (F.col("hash") == F.col("own")), "left")
     text = F.col("doc")[text_col]
-    short = shortened(F.when(F.col("spans").isNotNull(), text), F.col("spans.start"), F.col("spans.end"))
-    return joined.select("doc", short.alias("short")).select(
+    short = shortened(F.when(F.col("spans").isNotNull(), text), F.col("spans"))
+    return both.select("doc", short.alias("short")).select(
         *(F.coalesce("short.text", text).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed"),
         F.col("short.removed").alias("removed"))

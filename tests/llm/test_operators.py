@@ -7,7 +7,6 @@ import random
 import re
 import time
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,7 +202,9 @@ def test_every_stage_takes_odd_and_empty_tables(docs, spark, sf0001):
             got.write.format("noop").mode("overwrite").save()
         corpus_pipeline.STAGES[-1][1](spark, frame, sf0001).write.format("noop").mode("overwrite").save()
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001).toPandas()
-    assert sorted(kept.doc_id.dropna()) == [0, 4, 5, 6, 9, 10, 11] and isinstance(kept, pd.DataFrame)
+    assert sorted(kept.doc_id.dropna()) == [0, 4, 5, 6, 9, 10, 11] and len(kept) == 8
+    unnamed = docs.where("doc_id IN (0, 9)").unionByName(docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("long")))
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, unnamed, sf0001).collect()) == [0, 9]
 
 
 def test_held_out_accuracy(spark, sf001):

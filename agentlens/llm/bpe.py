@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +20,20 @@ from pyspark.sql import functions as F
 #: How the vocabulary expects text to be split before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Words whose ids a task keeps from batch to batch before it starts anew.
+#: The same for the standard module, which is faster, for texts of ASCII and of Latin characters alone. There it tells letters, digits and white space apart alike.
+SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.A)
+SPLIT_LATIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+LATIN = re.compile("[\0-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027\u2030-\u205e\u20ac]*+")
+#: Words whose ids a task keeps from batch to batch before it drops those not in use.
 KEPT_WORDS = 150_000
 NO_RANK = np.iinfo(np.int64).max
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, each with the space before it."""
+    return (SPLIT_ASCII if text.isascii() else SPLIT_LATIN if LATIN.fullmatch(text) else SPLIT).findall(text)
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary file: printable ones for themselves, the
     others for the code points from 256 on, in order."""
@@ -106,13 +116,15 @@ class Encoder:
         for text in texts:
             if self.special_pattern and any(s in text for s in self.special):
                 parts.append([w for i, part in enumerate(self.special_pattern.split(text))
-                              for w in ([part] if i % 2 else SPLIT.findall(part))])
+                              for w in ([part] if i % 2 else split_words(part))])
             else:
-                parts.append(SPLIT.findall(text))
+                parts.append(split_words(text))
+        used = set().union(*parts)
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+            # The words in use now are likely to come again.
+            self.known = {w: self.known[w] for w in used.intersection(self.known)}
         self.known.update(self.special)
-        new = list(set().union(*parts).difference(self.known))
+        new = list(used.difference(self.known))
         for at in range(0, len(new), 50_000):
             self.known.update(zip(new[at:at + 50_000], self.merge([w.encode("utf-8", "replace") for w in new[at:at + 50_000]])))
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]

@@ -19,8 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LETTERS = regex.compile(r"\p{L}{1,32}")
-#: Longest piece, in letters, that the lattice considers; the start of a word counts as one.
-PIECE_LETTERS = 8
 #: Words whose scores a task keeps from batch to batch before it starts anew.
 KEPT_WORDS = 120_000
 UNKNOWN = "und"
@@ -46,7 +44,7 @@ class Vocabulary:
 
     def __init__(self, pieces: list[str]):
         """``pieces``: lower-case; the first letter of a word is preceded by ``▁``."""
-        self.pieces = sorted({p for p in pieces if 1 <= len(p) <= PIECE_LETTERS})
+        self.pieces = sorted(set(pieces) - {""})
         by_size: dict[int, list[int]] = {}
         for i, piece in enumerate(self.pieces):
             by_size.setdefault(len(piece), []).append(i)
@@ -84,7 +82,7 @@ class Vocabulary:
         letters = np.frombuffer("".join("▁" + w.ljust(width - 1, "\0") for w in batch).encode("utf-32-le"), np.uint32)
         letters = letters.reshape(len(batch), width).T.astype(np.uint64)
         arcs, keys, hit = [], np.zeros_like(letters), np.zeros(0, np.int64)
-        for size in range(1, min(PIECE_LETTERS, width) + 1):
+        for size in range(1, min(max(self.tables), width) + 1):
             keys = keys[:width - size + 1] * self.BASE + letters[size - 1:]
             if size in self.tables:
                 table, ids = self.tables[size]
@@ -186,20 +184,20 @@ def fit_counts(vocabulary: Vocabulary, counts: pd.DataFrame, passes: int = 3, sm
 
 
 def fit(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text",
-        lang_col: str = "lang", max_texts: int = 2000) -> LanguageModel:
+        lang_col: str = "lang", max_texts: int = 500) -> LanguageModel:
     """Learn from rows of ``docs`` with a text and a language.
 
-    About ``max_texts`` rows are used, or all if there are fewer. They are drawn by a hash of the id, so the
+    About ``max_texts`` rows of each language are used, or all if it has fewer. They are drawn by a hash of the id, so the
     model does not depend on the order of rows. Only their word counts reach the driver.
     """
-    usable = docs.where(F.col(lang_col).isNotNull())
-    share = min(1.0, max_texts / max(1, usable.count()))
+    usable = docs.where(F.col(lang_col).isNotNull()).select(id_col, text_col, lang_col)
+    sizes = usable.groupBy(F.col(lang_col).alias("_of")).agg((F.lit(1_000_000) * max_texts / F.count("*")).alias("_share"))
 
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
         return texts.map(words)
 
-    drawn = usable.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = usable.join(sizes, F.col(lang_col) == F.col("_of")).where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.col("_share"))
     counts = (drawn.select(F.col(lang_col).alias("lang"), F.explode(split(text_col)).alias("word"))
               .groupBy("lang", "word").agg(F.count("*").alias("n")).toPandas())
     return fit_counts(Vocabulary.load(vocabulary_file), counts.sort_values(["lang", "word"]))

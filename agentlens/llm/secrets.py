@@ -24,6 +24,8 @@ SENSITIVE = re.compile(r"(?ai:passw|passphrase|secret|token|credential|bearer|au
 #: Parts of words, one of which every match of ASSIGN or SENSITIVE has in lower case; looking for them first is fast.
 HINTS = ("passw", "secret", "token", "key", "passphrase", "credential", "bearer", "authoriz", "private")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: A shorter string that directly follows a sensitive word, as in "the password is x7Rk29qLm".
+SHORT = re.compile(SENSITIVE.pattern + r"""[A-Za-z]*["']?(?:\x20*(?:=>|[:=,]|\x20is|\x20was)?)\x20*["'`(]?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{8,15})(?![A-Za-z0-9+/_=-])""")
 #: How far before or after a sensitive word a string is still in its context, and how much text around a string primes the dictionary.
 REACH, AROUND = 64, 1024
 #: What parts the lines of one long secret, also where they are quoted or escaped.
@@ -73,7 +75,11 @@ def find_secrets(text: str | None, novelty: float = 0.6) -> list[tuple[int, int,
     if not any(hint in lower for hint in HINTS):
         return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
     found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    found += [(*m.span(1), "novel") for m in KEY_BLOCK.finditer(text)]
+    found += [(*m.span(1), "novel") for m in KEY_BLOCK.finditer(text) if new_bytes(text, *m.span(1)) >= novelty * len(m[1])]
+    # So few bytes tell little about a word with a number after it, so it has to look random as well.
+    short = [m.span(1) for m in SHORT.finditer(text) if re.search(r"[0-9]", m[1]) and re.search(r"[A-Za-z]", m[1])
+             and not NAME.fullmatch(m[1].rstrip("0123456789"))]
+    found += [(s, e, "novel") for s, e in short if not any(s < end and e > start for start, end, _ in found) and new_bytes(text, s, e) >= novelty * (e - s)]
     taken, at = sorted(found), 0
     words, near = [m.span() for m in SENSITIVE.finditer(text)], 0
     last = -1

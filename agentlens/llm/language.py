@@ -197,7 +197,8 @@ def fit(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col:
     def split(texts: pd.Series) -> pd.Series:
         return texts.map(words)
 
-    drawn = usable.join(sizes, F.col(lang_col) == F.col("_of")).where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.col("_share"))
+    # One row per language, as the model has a column for each.
+    drawn = usable.join(F.broadcast(sizes), F.col(lang_col) == F.col("_of")).where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.col("_share"))
     counts = (drawn.select(F.col(lang_col).alias("lang"), F.explode(split(text_col)).alias("word"))
               .groupBy("lang", "word").agg(F.count("*").alias("n")).toPandas())
     return fit_counts(Vocabulary.load(vocabulary_file), counts.sort_values(["lang", "word"]))

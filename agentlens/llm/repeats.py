@@ -119,8 +119,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id_type = docs.schema[id_col].dataType.simpleString()
     # What tells rows with one id apart.
     own = F.hash(text_col)
-    columns = ["key", "low", "id", "own", "start", "end", "known"]
-    types = f"key long, low int, id {id_type}, own int, start int, end int, known boolean"
+    columns = ["key", "low", "id", "own", "start", "size", "known"]
+    types = f"key long, low int, id {id_type}, own int, start int, size int, known boolean"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +148,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             doc = batch.column(1).to_numpy()[row]
             known = repeated(np.r_[False, (high[1:] == high[:-1]) & (low[1:] == low[:-1])], identity[row], start, end)
             yield pa.RecordBatch.from_arrays([pa.array(np.where(known, doc, high)), pa.array(low), batch.column(0).take(pa.array(row)),
-                                              *map(pa.array, (doc, start, end, known))], columns)
+                                              *map(pa.array, (doc, start, end - start, known))], columns)
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = None
@@ -157,7 +157,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 continue
             # The first run of its kind goes on to the next batch, in front of that batch's rows.
             rows = pa.Table.from_batches([*([first] if first else []), batch]).combine_chunks().to_batches()[0]
-            key, low, own, start, end, known = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("key", "low", "own", "start", "end", "known"))
+            key, low, own, start, size, known = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("key", "low", "own", "start", "size", "known"))
+            end = start + size
             own = np.array(rows.column("id").dictionary_encode().indices.fill_null(-1)) + (own.astype(np.int64) << 32)
             same = np.r_[False, (key[1:] == key[:-1]) & (low[1:] == low[:-1]) & ~known[1:] & ~known[:-1]]
             begin = np.flatnonzero(~same)[-1]

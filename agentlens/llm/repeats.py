@@ -118,7 +118,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     # What tells rows with one id apart.
-    own = F.hash(text_col)
+    own = F.hash(id_col, text_col)
     columns = ["key", "low", "id", "own", "start", "size", "known"]
     types = f"key long, low int, id {id_type}, own int, start int, size int, known boolean"
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_MINUTE = 60_000_000
 
-# Python's str.strip() white space: Unicode white space plus the ASCII separators 0x1c-0x1f.
-_WS = r"[\s\x{1c}-\x{1f}]"
+# White space as Python's str.strip() knows it.
+_WS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+       "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col(c: str | Column) -> Column:
@@ -47,7 +48,7 @@ def elapsed_ms(start: str | Column, end: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space, newlines included (unlike ``trim``)."""
-    return F.regexp_replace(col(c), rf"(?U)^{_WS}+|{_WS}+$", "")
+    return F.btrim(col(c), F.lit(_WS))
 
 
 def uuid_from(*parts: str | Column) -> Column:
@@ -58,36 +59,26 @@ def uuid_from(*parts: str | Column) -> Column:
         F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def strict_json_wrapper(text: str | Column) -> Column:
-    """The text parsed as a member of an object and as the element of an array (see ``strict_json``)."""
-    return F.struct(F.try_parse_json(F.concat(F.lit('{"v":'), col(text), F.lit(',"end":1}'))).alias("member"),
-                    F.try_parse_json(F.concat(F.lit("["), col(text), F.lit("]"))).alias("element"))
-
-
-def strict_json_value(wrapper: str | Column) -> Column:
-    """The value of a parsed wrapper when the text was exactly one JSON value, else null."""
-    member, element = col(wrapper)["member"], col(wrapper)["element"]
-    return F.when((F.try_variant_get(member, "$.end", "int") == 1)
-                  & (F.size(F.try_variant_get(element, "$", "array<variant>")) == 1),
-                  F.try_variant_get(member, "$.v", "variant"))
-
-
 def strict_json(text: str | Column) -> Column:
     """Parse text as exactly one JSON value, as a variant; null when invalid.
 
-    ``try_parse_json`` alone accepts trailing text after the first value. Inside an object whose
-    closing member must survive, trailing text can only be more members; inside an array, more
-    members are an error and more values are counted. Where throughput matters, project
-    ``strict_json_wrapper`` into its own column first and apply ``strict_json_value`` to it, so
-    the text is parsed once.
+    ``try_parse_json`` alone accepts trailing text after the first value. Inside an array whose
+    second element is the text's own hash, further values move the hash on, and text that closes
+    the array early leaves it out, as no text holds its own hash by chance. The parsed array is
+    bound to a lambda's variable, so the text is parsed once.
     """
-    return strict_json_value(strict_json_wrapper(text))
+    mark = F.xxhash64(col(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.transform(F.array(F.struct(pair.alias("pair"), mark.alias("mark"))), lambda w: F.when(
+        F.try_variant_get(w["pair"], "$[1]", "bigint") == w["mark"], F.try_variant_get(w["pair"], "$[0]", "variant")))[0]
 
 
 def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add column ``out``: ``text`` parsed as exactly one JSON value (parsed once per row)."""
-    return df.withColumn("_json_wrapper", strict_json_wrapper(text)) \
-        .withColumn(out, strict_json_value("_json_wrapper")).drop("_json_wrapper")
+    """Add column ``out``: ``text`` parsed as exactly one JSON value.
+
+    The optimizer copies a column's expression into every filter that uses it, but not past ``explode``. So the text
+    is parsed once per row, however many filters follow."""
+    return df.select("*", F.explode(F.array(strict_json(text))).alias(out))
 
 
 def variant_kind(v: Column) -> Column:

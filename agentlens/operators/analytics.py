@@ -248,10 +248,11 @@ def handoff_latency(events: DataFrame) -> DataFrame:
     session after the handoff (null when it made none). A forward as-of lookup, split by day
     so that a session with very many events is not one task."""
     from agentlens.functions.asof import next_at_or_after
-    cols = ["session_id", "agent_role", "event_type", "emitted_at", "server_received_at", "payload"]
-    once = distinct_events(events.filter(F.col("event_type").isin("agent_handoff", "tool_call_started"))
-                           .select("event_id", *cols), cols)
-    handoffs = with_payload(once.filter(F.col("event_type") == "agent_handoff"), ["from_role", "to_role"]).select(
+    cols = ["session_id", "agent_role", "event_type", "emitted_at"]
+    wanted = events.filter(F.col("event_type").isin("agent_handoff", "tool_call_started")) \
+        .select("event_id", *cols, "server_received_at", F.when(F.col("event_type") == "agent_handoff", F.col("payload")).alias("payload"))
+    once = distinct_events(with_payload(wanted, ["from_role", "to_role"]), [*cols, "p_from_role", "p_to_role"])
+    handoffs = once.filter(F.col("event_type") == "agent_handoff").select(
         "event_id", "session_id", F.col("p_from_role").alias("from_role"), F.col("p_to_role").alias("to_role"),
         F.col("emitted_at").alias("handoff_at"))
     calls = once.filter(F.col("event_type") == "tool_call_started").select(

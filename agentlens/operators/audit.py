@@ -35,14 +35,14 @@ def outside_root(path: F.Column, root: str) -> F.Column:
 
 def audit_tool_calls(events: DataFrame, root: str = "/workspace") -> DataFrame:
     """One row per started call and broken rule, with the offending command or path."""
-    started = events.filter(F.col("event_type") == "tool_call_started").select(
-        "event_id", "session_id", "server_received_at", "payload")
-    once = distinct_events(started, ["session_id", "server_received_at", "payload"])
     args = F.try_variant_get(F.try_parse_json("payload"), "$.tool_args", "variant")
-    calls = once.select("event_id", "session_id",
-                        F.get_json_object("payload", "$.tool_name").alias("tool_name"),
-                        F.try_variant_get(args, "$.command", "string").alias("command"),
-                        F.try_variant_get(args, "$.file_path", "string").alias("file_path"))
+    # The checked arguments are taken out first, so that payloads do not cross the shuffle.
+    started = events.filter(F.col("event_type") == "tool_call_started").select(
+        "event_id", "session_id", "server_received_at",
+        F.get_json_object("payload", "$.tool_name").alias("tool_name"),
+        F.try_variant_get(args, "$.command", "string").alias("command"),
+        F.try_variant_get(args, "$.file_path", "string").alias("file_path"))
+    calls = distinct_events(started, ["session_id", "tool_name", "command", "file_path"])
     blocked = F.exists(F.array(*[F.lit(p) for p in BLOCKED_COMMAND_PARTS]), lambda p: F.col("command").contains(p))
     findings = F.array_compact(F.array(
         F.when(F.coalesce(blocked, F.lit(False)),

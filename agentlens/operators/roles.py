@@ -51,26 +51,29 @@ def fallback_output(role: F.Column, text: F.Column) -> F.Column:
             .otherwise(F.to_json(F.struct(text.alias("raw_output")))))
 
 
+def _with_outputs(summaries: DataFrame) -> DataFrame:
+    """Run summaries with the parsed output; its columns are null for runs without a final response."""
+    final = F.when(F.col("has_final"), unfenced(F.col("final_content")))
+    s = with_strict_json(summaries.withColumn("_text", final), "_text", "_v")
+    return s.select(
+        "run_id", "session_id", "task_id", "agent_role", "final_ts", "error", "has_final",
+        F.when(F.col("has_final"), F.col("_v").isNotNull()).alias("parse_ok"),
+        F.when(F.col("has_final"), is_json_object(F.col("_v"))).alias("is_object"),
+        F.when(F.col("_v").isNotNull(), F.to_json("_v"))
+        .when(F.col("has_final"), fallback_output(F.col("agent_role"), F.col("_text"))).alias("output"))
+
+
 def parse_role_outputs(summaries: DataFrame) -> DataFrame:
     """Per run with a final response: whether it is exactly one JSON value (``parse_ok``),
     whether that is an object, and the output: the value, or the role's fallback."""
-    s = summaries.filter("has_final").withColumn("_text", unfenced(F.col("final_content")))
-    s = with_strict_json(s, "_text", "_v")
-    return s.select(
-        "run_id", "session_id", "task_id", "agent_role", "final_ts",
-        F.col("_v").isNotNull().alias("parse_ok"),
-        is_json_object(F.col("_v")).alias("is_object"),
-        F.when(F.col("_v").isNotNull(), F.to_json("_v"))
-        .otherwise(fallback_output(F.col("agent_role"), F.col("_text"))).alias("output"))
+    return _with_outputs(summaries.filter("has_final")).drop("error", "has_final")
 
 
-def task_results(summaries: DataFrame, outputs: DataFrame) -> DataFrame:
+def task_results(summaries: DataFrame) -> DataFrame:
     """One result per run: failed when the run raised or timed out, or its output is JSON but
     not an object; otherwise completed (fallback output and a failing verdict included)."""
-    o = outputs.select("run_id", "parse_ok", "is_object", "output")
-    j = summaries.join(o, "run_id", "left")
     non_object = F.coalesce(F.col("parse_ok") & ~F.col("is_object"), F.lit(False))
-    return j.select(
+    return _with_outputs(summaries).select(
         "run_id", "session_id", "task_id", "agent_role",
         F.concat_ws("-", "agent_role", F.substring("session_id", 1, 8)).alias("agent_id"),
         F.when(F.col("error").isNotNull() | non_object, F.lit("failed")).otherwise(F.lit("completed")).alias("status"),

@@ -75,7 +75,10 @@ def orphan_rows(snapshot: DataFrame, graphs: DataFrame, invocations: DataFrame)
     g = graphs.select(F.lit("task_graphs").alias("table_name"), F.col("graph_id").alias("row_key"), "session_id")
     i = invocations.select(F.lit("tool_invocations").alias("table_name"),
                            F.col("invocation_id").alias("row_key"), "session_id")
-    return g.unionByName(i).join(known, "session_id", "left_anti") \
+    rows = g.unionByName(i)
+    # The nil session is never known and may hold a large share of the rows: they need no join.
+    nil = F.coalesce(F.col("session_id") == NIL_SESSION, F.lit(True))
+    return rows.filter(~nil).join(known, "session_id", "left_anti").unionByName(rows.filter(nil)) \
         .select("table_name", "row_key", "session_id")
 
 

@@ -29,7 +29,7 @@ PAIR_COLUMNS = ["run_id", "call_line", "result_line", "call_id", "tool_name", "l
                 "tokens_in", "tokens_out"]
 
 
-def _typed_records(lines: DataFrame) -> DataFrame:
+def _typed_lines(lines: DataFrame) -> DataFrame:
     """Lines that are exactly one JSON object with a known record type, with the parsed value."""
     text = lines.select("run_id", "line_no", "ts", strip_ws(F.col("line")).alias("_text"))
     typed = with_strict_json(text, "_text", "v").drop("_text").withColumn("type", json_field(F.col("v"), "type"))
@@ -44,17 +44,12 @@ def parse_transcripts(lines: DataFrame) -> DataFrame:
     # partitions. The cut after a run's first final response is a per-run aggregate (with
     # partial aggregation) joined back, so a run with very many lines is not one task; it is
     # found among the few lines that can be final responses (their text names the type, or
-    # holds a unicode escape that might spell it), so full lines are parsed once.
+    # holds an escaped ASCII character that might spell it), so full lines are parsed once.
+    # Fields are taken out before the join, so only those that a job uses are shuffled.
     spread_lines = spread(lines)
-    typed = _typed_records(spread_lines)
-    candidates = spread_lines.filter(F.col("line").contains("final_response") | F.col("line").contains("\\u"))
-    finals = _typed_records(candidates).filter(F.col("type") == "final_response").groupBy("run_id").agg(
-        F.min("line_no").alias("_final"))
-    kept = typed.join(finals, "run_id", "left").filter(
-        F.col("_final").isNull() | (F.col("line_no") <= F.col("_final")))
     v = F.col("v")
     is_call, is_result, is_final = (F.col("type") == t for t in RECORD_TYPES)
-    return kept.select(
+    records = _typed_lines(spread_lines).select(
         "run_id", "line_no", "ts", "type",
         json_field(v, "id").alias("call_id"),
         F.when(is_call, F.coalesce(json_field(v, "name"), F.lit("unknown"))).alias("name"),
@@ -66,6 +61,11 @@ def parse_transcripts(lines: DataFrame) -> DataFrame:
         F.when(is_result, json_field(v, "tokens_out", "bigint")).alias("tokens_out"),
         F.when(is_final, json_field(v, "content")).alias("content"),
         F.when(is_final, json_field(v, "total_tokens", "bigint")).alias("total_tokens"))
+    candidates = spread_lines.filter(F.col("line").contains("final_response") | F.col("line").contains("\\u00"))
+    finals = _typed_lines(candidates).filter(F.col("type") == "final_response").groupBy("run_id").agg(
+        F.min("line_no").alias("_final"))
+    return records.join(finals, "run_id", "left").filter(
+        F.col("_final").isNull() | (F.col("line_no") <= F.col("_final"))).drop("_final")
 
 
 def pair_tool_calls(records: DataFrame) -> DataFrame:

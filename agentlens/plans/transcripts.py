@@ -11,7 +11,7 @@ from agentlens.operators import roles as RO
 from agentlens.operators import slo as S
 from agentlens.operators import transcripts as TR
 from agentlens.plans import params as P
-from agentlens.session import new_work_dir, path_exists
+from agentlens.session import checkpoint_root, new_work_dir, path_exists
 from agentlens.sources import messages as M
 from agentlens.sources.tables import read_table
 
@@ -24,11 +24,17 @@ def _runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "agent_runs")
 
 
-def _priced(spark: SparkSession, root: str) -> DataFrame:
-    pairs = TR.pair_tool_calls(_records(spark, root))
+def _priced(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
+    pairs = TR.pair_tool_calls(_records(spark, root) if records is None else records)
     return TR.price_calls(pairs, _runs(spark, root), read_table(spark, root, "model_prices"))
 
 
+def _stored_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Calls and results without their long texts, stored for jobs that read them more than once."""
+    checkpoint_root(spark)
+    return _records(spark, root).filter(F.col("type") != "final_response").drop("output", "content", "total_tokens").checkpoint()
+
+
 def _summaries(spark: SparkSession, root: str) -> DataFrame:
     return TR.run_summaries(_records(spark, root), _runs(spark, root))
 
@@ -65,7 +71,8 @@ def run_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_tool_calls(spark: SparkSession, root: str) -> DataFrame:
     """Runs that made the same call again, and what the repeats took."""
-    return TR.repeated_calls(_records(spark, root), _priced(spark, root), _runs(spark, root))
+    calls = _stored_calls(spark, root)
+    return TR.repeated_calls(calls, _priced(spark, root, calls), _runs(spark, root))
 
 
 def model_cost_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -92,9 +99,8 @@ def publish_events(events: DataFrame, folder: str) -> DataFrame:
 def transcript_events(spark: SparkSession, root: str) -> DataFrame:
     """Turn every run's transcript into priced tool-call events and publish them on the events
     stream as envelopes; publishing the same runs again adds no copy."""
-    records = _records(spark, root)
-    pairs = TR.price_calls(TR.pair_tool_calls(records), _runs(spark, root), read_table(spark, root, "model_prices"))
-    events = TR.event_records_of(TR.transcript_events(records, pairs, _runs(spark, root))).checkpoint()
+    calls = _stored_calls(spark, root)
+    events = TR.event_records_of(TR.transcript_events(calls, _priced(spark, root, calls), _runs(spark, root))).checkpoint()
     folder = new_work_dir(spark, "transcript-events") + "/agent_events"
     publish_events(events, folder)
     return events.select("run_id", "line_no", "session_id", "agent_id", "agent_role", "event_type", "tool_name",
@@ -108,7 +114,7 @@ def parse_role_outputs(spark: SparkSession, root: str) -> DataFrame:
 
 def task_results(spark: SparkSession, root: str) -> DataFrame:
     """One task result per run."""
-    return RO.task_results(_summaries(spark, root), _outputs(spark, root)) \
+    return RO.task_results(_summaries(spark, root)) \
         .select("run_id", "session_id", "task_id", "agent_id", "status", "error")
 
 
@@ -119,7 +125,7 @@ def verifier_feedback(spark: SparkSession, root: str) -> DataFrame:
 
 def handoffs(spark: SparkSession, root: str) -> DataFrame:
     """The handoff each finished task makes to the next role."""
-    return RO.handoffs(RO.task_results(_summaries(spark, root), _outputs(spark, root)))
+    return RO.handoffs(RO.task_results(_summaries(spark, root)))
 
 
 def slo_executor_first_pass(spark: SparkSession, root: str, as_of: dt.datetime = P.REPORT_AS_OF,

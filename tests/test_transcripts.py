@@ -153,7 +153,7 @@ def test_role_outputs_fences_prose_and_non_objects(spark):
     assert not got["r2"].parse_ok
     assert json.loads(got["r2"].output)["commands_to_run"] == []
     assert got["r3"].is_object and got["r4"].parse_ok and not got["r4"].is_object
-    status = {r.run_id: r.status for r in RO.task_results(summaries, outputs).collect()}
+    status = {r.run_id: r.status for r in RO.task_results(summaries).collect()}
     assert status["r3"] == "completed" and status["r4"] == "failed"
     feedback = {r.run_id: r for r in RO.verifier_feedback(outputs).collect()}
     assert (feedback["r3"].verdict, feedback["r3"].issue_count, feedback["r3"].tests_passed) == ("fail", 0, None)

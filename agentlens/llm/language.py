@@ -8,8 +8,10 @@ a text's is the product over its words. Learning is expectation maximisation ove
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +20,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LETTERS = regex.compile(r"\p{L}{1,32}")
+LETTERS = regex.compile(r"\p{L}+")
+#: Words of more letters are scored one by one, as their probabilities have to be scaled on the way.
+LONG_WORD = 32
 #: Words whose scores a task keeps from batch to batch before it starts anew.
 KEPT_WORDS = 120_000
 UNKNOWN = "und"
 
 
 def words(text: str | None) -> list[str]:
-    """A text's words: runs of letters in lower case; runs of over 32 letters are cut."""
+    """A text's words: runs of letters in lower case."""
     return LETTERS.findall(text.lower()) if text else []
 
 
@@ -119,10 +123,45 @@ class LanguageModel:
             total[end, rows] += total[start, rows] * self.chance[piece]
         return total
 
+    @cached_property
+    def rows(self) -> dict[str, np.ndarray]:
+        """Every piece's probabilities by its letters."""
+        return dict(zip(self.vocabulary.pieces, self.chance))
+
+    def long_word_score(self, word: str) -> np.ndarray:
+        """Log probabilities of one word of any length.
+
+        Only the sums of prefixes that the longest piece can reach are kept; now and then they are divided by the latest one."""
+        marked, sizes = "▁" + word, sorted(self.vocabulary.tables)
+        ahead, scale = deque([np.ones(len(self.languages))]), np.zeros(len(self.languages))
+        for start in range(len(marked)):
+            total = ahead.popleft()
+            if start % 16 == 0:
+                scale += np.log(total)
+                for later in ahead:
+                    later /= total
+                total = np.ones(len(total))
+            if marked[start] not in self.rows:
+                self._reach(ahead, 1, total * self.chance[-1])
+            for size in sizes:
+                piece = self.rows.get(marked[start:start + size]) if start + size <= len(marked) else None
+                if piece is not None:
+                    self._reach(ahead, size, total * piece)
+        return scale + np.log(ahead[0])
+
+    @staticmethod
+    def _reach(ahead: deque[np.ndarray], size: int, share: np.ndarray) -> None:
+        while len(ahead) < size:
+            ahead.append(np.zeros(len(share)))
+        ahead[size - 1] += share
+
     def word_scores(self, batch: list[str]) -> np.ndarray:
         """Log probabilities, a row per word; words of like length are worked on together."""
-        out, order = np.zeros((len(batch), len(self.languages))), np.argsort([len(w) for w in batch], kind="stable")
-        for rows in np.array_split(order, 1 + len(batch) // 8192):
+        out, sizes = np.zeros((len(batch), len(self.languages))), np.array([len(w) for w in batch])
+        for i in np.flatnonzero(sizes > LONG_WORD):
+            out[i] = self.long_word_score(batch[i])
+        order = np.argsort(sizes, kind="stable")[:np.count_nonzero(sizes <= LONG_WORD)]
+        for rows in np.array_split(order, 1 + len(order) // 8192):
             if len(rows):
                 lattice = self.vocabulary.lattice([batch[i] for i in rows])
                 out[rows] = np.log(self.forward(lattice)[lattice.sizes, np.arange(len(rows))])
@@ -154,7 +193,8 @@ class LanguageModel:
 def fit_counts(vocabulary: Vocabulary, counts: pd.DataFrame, passes: int = 3, smoothing: float = 0.05) -> LanguageModel:
     """Learn piece probabilities from rows ``lang, word, n`` by expectation maximisation.
 
-    Each pass counts how often a piece is expected at each place over all segmentations."""
+    Each pass counts how often a piece is expected at each place over all segmentations. Words have
+    at most ``LONG_WORD`` letters; ``fit`` cuts longer ones."""
     languages = sorted(counts["lang"].unique())
     if not languages:
         return LanguageModel(vocabulary, [], np.ones((len(vocabulary.pieces) + 1, 0)))
@@ -188,14 +228,15 @@ def fit(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col:
     """Learn from rows of ``docs`` with a text and a language.
 
     About ``max_texts`` rows of each language are used, or all if it has fewer. They are drawn by a hash of the id, so the
-    model does not depend on the order of rows. Only their word counts reach the driver.
+    model does not depend on the order of rows. Only their word counts reach the driver. Long words are learned from in
+    parts of ``LONG_WORD`` letters, and scored whole.
     """
     usable = docs.where(F.col(lang_col).isNotNull()).select(id_col, text_col, lang_col)
     sizes = usable.groupBy(F.col(lang_col).alias("_of")).agg((F.lit(1_000_000) * max_texts / F.count("*")).alias("_share"))
 
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
-        return texts.map(words)
+        return texts.map(lambda text: [w[at:at + LONG_WORD] for w in words(text) for at in range(0, len(w), LONG_WORD)])
 
     # One row per language, as the model has a column for each.
     drawn = usable.join(F.broadcast(sizes), F.col(lang_col) == F.col("_of")).where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.col("_share"))
